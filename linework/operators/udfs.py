@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def register_sql_upper(spark: SparkSession, name: str = "to_upper") -> None:
@@ -34,7 +35,7 @@ def _upper_batch(values: pa.Array) -> pa.Array:
     return pa.array([None if v is None else v.upper() for v in values.to_pylist()], type=pa.string())
 
 
-python_upper = F.arrow_udf(_upper_batch, "string")
+python_upper = F.arrow_udf(_upper_batch, T.StringType())
 
 
 def register_python_upper(spark: SparkSession, name: str = "py_upper"):
@@ -76,11 +77,18 @@ def algebraic_aggregate(
                 mask = pc.is_null(table.column(key)) if k is None else pc.equal(table.column(key), k)
                 keys_out.append(k)
                 parts.append(initial(pc.filter(table.column(value), mask).combine_chunks()))
-            yield pa.RecordBatch.from_pydict({key: keys_out, "_partial": parts})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys_out, table.schema.field(key).type), pa.array(parts, _arrow_type(partial_type))],
+                names=[key, "_partial"],
+            )
 
     def combine(keys: tuple, table: pa.Table) -> pa.Table:
         merged = merge(table.column("_partial").combine_chunks())
-        return pa.Table.from_pydict({key: [keys[0]], out: [final(merged)]})
+        k = keys[0].as_py() if isinstance(keys[0], pa.Scalar) else keys[0]
+        return pa.Table.from_arrays(
+            [pa.array([k], table.schema.field(key).type), pa.array([final(merged)], _arrow_type(result_type))],
+            names=[key, out],
+        )
 
     partial = df.select(key, value).mapInArrow(partials, f"{key} {key_type}, _partial {partial_type}")
     return partial.groupBy(key).applyInArrow(combine, f"{key} {key_type}, {out} {result_type}")
@@ -98,6 +106,10 @@ def identity(x):
     return x
 
 
+def _arrow_type(spark_type: str) -> pa.DataType:
+    return {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64()}[spark_type]
+
+
 def chunked_aggregate(
     df: DataFrame,
     key: str,
@@ -107,21 +119,51 @@ def chunked_aggregate(
     finish: Callable[[object], object],
     result_type: str,
     out: str,
+    pre_aggregate: bool = True,
 ) -> DataFrame:
     """A user aggregate fed each group as a stream of Arrow batches.
 
     Only the running state (``start`` / ``step`` / ``finish``) is kept, so
-    a group never has to fit in memory whole.
+    a group never has to fit in memory whole.  With ``pre_aggregate`` (for
+    states that are values of the input type, such as a maximum), each
+    task first folds its own rows per key, so a hot key reaches the
+    grouped step as one value per batch rather than as all its rows.
     """
     key_type = df.schema[key].dataType.simpleString()
+    value_type = df.schema[value].dataType.simpleString()
+    out_type = _arrow_type(result_type)
+    frame = df.select(key, value)
+
+    if pre_aggregate:
+
+        def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows == 0:
+                    continue
+                table = pa.Table.from_batches([batch])
+                keys_out, states = [], []
+                for k in pc.unique(table.column(key)).to_pylist():
+                    mask = pc.is_null(table.column(key)) if k is None else pc.equal(table.column(key), k)
+                    keys_out.append(k)
+                    states.append(step(start(), pc.filter(table.column(value), mask).combine_chunks()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys_out, table.schema.field(key).type), pa.array(states, table.schema.field(value).type)],
+                    names=[key, value],
+                )
+
+        frame = frame.mapInArrow(fold, f"{key} {key_type}, {value} {value_type}")
 
     def run(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = start()
+        state, key_field = start(), None
         for batch in batches:
+            key_field = batch.schema.field(key)
             state = step(state, batch.column(value))
-        yield pa.RecordBatch.from_pydict({key: [keys[0]], out: [finish(state)]})
+        k = keys[0].as_py() if isinstance(keys[0], pa.Scalar) else keys[0]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([k], key_field.type), pa.array([finish(state)], out_type)], names=[key, out]
+        )
 
-    return df.select(key, value).groupBy(key).applyInArrow(run, f"{key} {key_type}, {out} {result_type}")
+    return frame.groupBy(key).applyInArrow(run, f"{key} {key_type}, {out} {result_type}")
 
 
 def max_start():
@@ -139,7 +181,7 @@ def _bigint_max(values: pa.Array) -> int:
     return pc.max(values).as_py()
 
 
-bigint_max = F.arrow_udf(_bigint_max, "bigint")
+bigint_max = F.arrow_udf(_bigint_max, T.LongType())
 
 
 def register_bigint_max(spark: SparkSession, name: str = "bigint_max"):

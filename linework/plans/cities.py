@@ -260,7 +260,7 @@ def _duck_int(v: str, t: str) -> str:
     return f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS {t}) END"
 
 
-_CITY_TYPED = (
+CITY_COLUMNS_SQL = (
     "SELECT {keep} f[1] AS countryCode, f[2] AS cityName, f[3] AS cityFullName, "
     + _duck_int("f[4]", "INTEGER") + " AS regionCode, "
     + _duck_int("f[5]", "BIGINT") + " AS population, "
@@ -276,7 +276,7 @@ _CITY_TYPED = (
 
 PARSE_CITY_SQL = (
     "SELECT seq, file, countryCode, cityName, cityFullName, regionCode, population, latitude, longitude "
-    "FROM (" + _CITY_TYPED.format(keep="seq, file,") + ") WHERE reason IS NULL"
+    "FROM (" + CITY_COLUMNS_SQL.format(keep="seq, file,") + ") WHERE reason IS NULL"
 )
 
 
@@ -286,7 +286,7 @@ def parse_city(spark: SparkSession, folder: str, on_error: str = "drop") -> Data
 
 
 CITY_PARSE_QUARANTINE_SQL = (
-    "SELECT seq, file, line, reason FROM (" + _CITY_TYPED.format(keep="seq, file,") + ") WHERE reason IS NOT NULL"
+    "SELECT seq, file, line, reason FROM (" + CITY_COLUMNS_SQL.format(keep="seq, file,") + ") WHERE reason IS NOT NULL"
 )
 
 
