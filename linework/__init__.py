@@ -8,3 +8,15 @@ Catalyst plans, prunes and fuses the work.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "session"]
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python workers need no install."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
