@@ -51,5 +51,12 @@ def read_kv_text(spark: SparkSession, path: str, key_type: str = "string", value
     """Lines of ``key TAB value`` files split at the first tab and cast."""
     parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(path).select(
-        F.get(parts, 0).cast(key_type).alias("key"), F.get(parts, 1).cast(value_type).alias("value")
+        _typed(F.get(parts, 0), key_type).alias("key"), _typed(F.get(parts, 1), value_type).alias("value")
     )
+
+
+def _typed(text, spark_type: str):
+    """Text as ``spark_type``; the empty text of a non-string type is NULL."""
+    if spark_type == "string":
+        return text
+    return F.when(text != "", text.cast(spark_type))
