@@ -9,6 +9,7 @@ from linework.functions.numbers import (
     INTEGER_PATTERN,
     is_integer_text,
     is_numeric,
+    numeric_not_integer,
     parse_float,
     parse_int,
     parse_long,
@@ -29,6 +30,7 @@ __all__ = [
     "field",
     "is_integer_text",
     "is_numeric",
+    "numeric_not_integer",
     "parse_float",
     "parse_int",
     "parse_long",

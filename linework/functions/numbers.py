@@ -58,6 +58,20 @@ def parse_long(c) -> Column:
     return _parse_integer(c, "bigint")
 
 
+def numeric_not_integer(c, kind: str = "long") -> Column:
+    """True when the text is a Java double but not a sign-and-digits integer of ``kind``.
+
+    The full double grammar is only tried on text that is neither empty
+    nor plain digits, which keeps the common cases cheap.
+    """
+    c = _col(c)
+    return (
+        F.when(c.isNull() | (c == ""), F.lit(False))
+        .when(is_integer_text(c), c.try_cast(_WIDTH[kind]).isNull())
+        .otherwise(is_numeric(c))
+    )
+
+
 def parse_float(c) -> Column:
     """Nearest 32-bit float of Java double-syntax text, else NULL.
 

@@ -11,8 +11,18 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
 
+_REGEX_SPECIAL = ".$|()[{^?*+\\"
+
+
 def _quoted(sep: str) -> str:
-    """A Java regular expression matching ``sep`` literally."""
+    """A Java regular expression matching ``sep`` literally.
+
+    A single ordinary character (comma, tab) is passed as it is, or with
+    one backslash when it is a regex metacharacter: Java splits on such
+    patterns without compiling a regex for every row.
+    """
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_SPECIAL else sep
     return "\\Q" + sep + "\\E"
 
 
@@ -35,7 +45,10 @@ def split_drop_trailing(c, sep: str = ",") -> Column:
     made only of separators gives ``[]``, as Java's ``String.split`` does.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, "(?:" + _quoted(sep) + ")+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(c, "(?:" + _quoted(sep) + ")+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linework.functions import field, parse_long, split_keep_empty
 from linework.operators.policy import check_policy, enforce, fail_on
+from linework.operators.records import once_per_row
 
 # Largest lookup, in rows, copied to every task.  Beyond it the join
 # falls back to a shuffle join instead of risking executor memory.
@@ -85,12 +86,18 @@ def broadcast_lookup_join(
 def city_facts(cities: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """City lines split into (line, code, pop_text, n_fields)."""
     f = split_keep_empty(line)
-    return cities.select(*keep, F.col(line).alias("line"), f.alias("_f")).select(
-        *keep,
-        "line",
-        field("_f", 0).alias("code"),
-        field("_f", 4).alias("pop_text"),
-        F.size("_f").alias("n_fields"),
+    split = cities.select(*keep, F.col(line).alias("line"), f.alias("_f"))
+    pop_text = field("_f", 4)
+    return once_per_row(
+        split,
+        [F.col(k) for k in keep]
+        + [
+            F.col("line"),
+            field("_f", 0).alias("code"),
+            pop_text.alias("pop_text"),
+            F.size("_f").alias("n_fields"),
+            parse_long(pop_text).alias("pop"),
+        ],
     )
 
 
@@ -102,7 +109,7 @@ def by_name_rules(facts: DataFrame) -> tuple[Column, Column]:
     non-empty population that is not such an integer.  Everything else
     (empty code or empty population) is skipped silently.
     """
-    pop = parse_long("pop_text")
+    pop = F.col("pop")
     short = F.col("n_fields") < 5
     filled = (F.col("code") != "") & (F.col("pop_text") != "")
     rejected = short | (filled & pop.isNull())
@@ -135,7 +142,7 @@ def population_by_name(
             F.count_if(counted).alias("counted"),
         )
     facts = enforce(facts, rejected, on_error, F.col("line")).where(counted)
-    facts = facts.select(F.col("code").alias("countryCode"), parse_long("pop_text").alias("population"))
+    facts = facts.select(F.col("code").alias("countryCode"), F.col("pop").alias("population"))
     named = broadcast_lookup_join(facts, lookup)
     return named.groupBy("country").agg(F.sum("population").alias("population"))
 
@@ -179,7 +186,7 @@ def population_by_code(
     dim = country_dimension(countries, on_error, line, seq)
     codes = checked_broadcast(dim.select(F.col("countryCode").alias("code")))
     facts = city_facts(cities, line).join(codes, "code", "left_semi")
-    pop = parse_long("pop_text")
+    pop = F.col("pop")
     valid = (F.col("n_fields") >= 5) & (F.col("pop_text") != "") & pop.isNotNull()
     bad = (F.col("n_fields") < 5) | ((F.col("pop_text") != "") & pop.isNull())
     totals = facts.groupBy(F.col("code").alias("countryCode")).agg(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linework.functions import (
     field,
-    is_numeric,
+    numeric_not_integer,
     parse_float,
     parse_int,
     parse_long,
@@ -93,7 +93,7 @@ def _city_checks(line: str) -> list[Column]:
     f = F.col("_f")
     region_txt, pop_txt = field(f, 3), field(f, 4)
     region, pop = parse_int(region_txt), parse_long(pop_txt)
-    bad_integer = (is_numeric(region_txt) & region.isNull()) | (is_numeric(pop_txt) & pop.isNull())
+    bad_integer = numeric_not_integer(region_txt, "int") | numeric_not_integer(pop_txt, "long")
     reason = F.when(F.size(f) != 7, F.lit("width")).when(bad_integer, F.lit("integer"))
     return [
         field(f, 0).alias("countryCode"),
@@ -116,7 +116,17 @@ def classify_cities(df: DataFrame, line: str = "line", keep: tuple[str, ...] = (
     Empty or non-numeric numbers are NULL, not rejections.
     """
     base = df.select(*keep, F.col(line).alias("_line"), split_drop_trailing(line).alias("_f"))
-    return base.select(*keep, "_line", *_city_checks(line))
+    return once_per_row(base, [F.col(k) for k in keep] + [F.col("_line")] + _city_checks(line))
+
+
+def once_per_row(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Select ``columns``, each computed exactly once per row.
+
+    The columns come out of a one-element generator, so filters on them
+    stay above it instead of being rewritten into copies of the
+    (expensive) expressions below.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
 
 
 def parse_city(

@@ -138,7 +138,7 @@ def country_total_upper_names(spark: SparkSession, folder: str) -> DataFrame:
     facts = joins.city_facts(city_lines(spark, folder))
     rejected, counted = joins.by_name_rules(facts)
     facts = facts.where(~rejected & counted).select(
-        F.col("code").alias("countryCode"), F.col("pop_text").cast("bigint").alias("population")
+        F.col("code").alias("countryCode"), F.col("pop").alias("population")
     )
     named = joins.broadcast_lookup_join(facts, lookup).withColumn("country", upper("country"))
     return named.groupBy("country").agg(F.sum("population").alias("population"))
@@ -343,8 +343,7 @@ def city_rule_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     facts = joins.city_facts(city_lines(spark, folder))
     facts = facts.join(codes, facts["code"] == codes["_code"], "left")
     _, by_name = joins.by_name_rules(facts)
-    pop = parse_long("pop_text")
-    by_code = F.col("_listed").isNotNull() & (F.col("n_fields") >= 5) & (F.col("pop_text") != "") & pop.isNotNull()
+    by_code = F.col("_listed").isNotNull() & (F.col("n_fields") >= 5) & (F.col("pop_text") != "") & F.col("pop").isNotNull()
     flagged = facts.withColumns({"_by_name": by_name, "_by_code": by_code})
     typed = records.classify_cities(flagged, keep=("_by_name", "_by_code"))
     c = typed.agg(
