@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linework.functions import field, parse_long, split_keep_empty
-from linework.operators.policy import check_policy, enforce, fail_on
+from linework.operators.policy import check_policy, fail_on, keep_where
 from linework.operators.records import once_per_row
 
 # Largest lookup, in rows, copied to every task.  Beyond it the join
@@ -141,7 +141,7 @@ def population_by_name(
             F.count_if(~rejected & ~counted).alias("skipped"),
             F.count_if(counted).alias("counted"),
         )
-    facts = enforce(facts, rejected, on_error, F.col("line")).where(counted)
+    facts = keep_where(facts, counted, rejected, on_error, F.col("line"))
     facts = facts.select(F.col("code").alias("countryCode"), F.col("pop").alias("population"))
     named = broadcast_lookup_join(facts, lookup)
     return named.groupBy("country").agg(F.sum("population").alias("population"))

@@ -20,16 +20,23 @@ def check_policy(on_error: str) -> str:
     return on_error
 
 
-def enforce(df: DataFrame, rejected: Column, on_error: str, what: Column) -> DataFrame:
-    """Stop on a rejected row under ``fail``; drop rejected rows under ``drop``."""
+def keep_where(df: DataFrame, keep: Column, rejected: Column, on_error: str, what: Column) -> DataFrame:
+    """Rows meeting ``keep``; a ``rejected`` row stops the job (``fail``) or is skipped (``drop``).
+
+    Under ``fail`` both tests form one ``CASE`` predicate that checks for
+    rejection first.  Spark may evaluate separate filter conditions in any
+    order (null checks first), so a separate keep filter could discard a
+    rejected row before its check ran.
+    """
     check_policy(on_error)
     rejected = F.coalesce(rejected, F.lit(False))
+    keep = F.coalesce(keep, F.lit(False))
     if on_error == "fail":
-        return fail_on(df, rejected, what)
-    return df.where(~rejected)
+        message = F.concat(F.lit("rejected record: "), F.coalesce(what, F.lit("NULL")))
+        return df.where(F.when(rejected, F.raise_error(message).isNull()).otherwise(keep))
+    return df.where(~rejected & keep)
 
 
 def fail_on(df: DataFrame, condition: Column, what: Column) -> DataFrame:
     """Stop the job at the first row meeting ``condition``; keep all rows otherwise."""
-    guard = F.when(F.coalesce(condition, F.lit(False)), F.raise_error(F.concat(F.lit("rejected record: "), what)))
-    return df.where(guard.isNull())
+    return keep_where(df, F.lit(True), condition, "fail", what)

@@ -27,7 +27,7 @@ from linework.functions import (
     split_keep_empty,
     strip_line_terminator,
 )
-from linework.operators.policy import enforce
+from linework.operators.policy import keep_where
 
 CITY_COLUMNS = (
     "countryCode",
@@ -139,8 +139,7 @@ def parse_city(
     skipped under ``drop``.
     """
     c = classify_cities(df, line, keep)
-    c = c.where(F.col("reason").isNull() | (F.col("reason") != "width"))
-    c = enforce(c, F.col("reason") == "integer", on_error, F.col("_line"))
+    c = keep_where(c, F.col("reason").isNull(), F.col("reason") == "integer", on_error, F.col("_line"))
     return c.select(*keep, *CITY_COLUMNS)
 
 
@@ -216,8 +215,10 @@ def wide_tracks(
     df: DataFrame, line: str = "line", min_width: int = 52, on_error: str = "fail"
 ) -> DataFrame:
     """Wide lines with an integer artist id; a non-integer id is a rejected line."""
-    wide = tsv_fields(tsv_width_filter(df, line, min_width), line)
-    return enforce(wide, F.col("artist_id").isNull(), on_error, F.col(line))
+    fields = tsv_fields(df, line)
+    wide = tsv_width(line) >= min_width
+    has_id = F.col("artist_id").isNotNull()
+    return keep_where(fields, wide & has_id, wide & ~has_id, on_error, F.col(line))
 
 
 def tsv_bad_ids(df: DataFrame, line: str = "line", min_width: int = 52) -> DataFrame:
