@@ -21,7 +21,6 @@ from pyspark.sql import Window
 
 from linework.operators.joins import checked_broadcast
 from linework.session import hadoop_fs
-from linework.sources.lines import decoded_path
 
 _WRITABLES = {
     "bigint": "org.apache.hadoop.io.LongWritable",
@@ -53,12 +52,16 @@ def write_pairs(spark: SparkSession, df: DataFrame, out: str, key: str = "key",
     tag = jvm.scala.reflect.ClassTag.AnyRef()
     pairs = jvm.org.apache.spark.api.java.JavaPairRDD.fromRDD(writables, tag, tag)
     cls = jvm.java.lang.Class.forName
+    conf = jvm.org.apache.hadoop.conf.Configuration(sc._jsc.hadoopConfiguration())
+    # Tasks move their files into place at task commit; the job commit
+    # then has no per-file renames left to do.
+    conf.set("mapreduce.fileoutputcommitter.algorithm.version", "2")
     pairs.saveAsNewAPIHadoopFile(
         out,
         cls(_WRITABLES[kt]),
         cls(_WRITABLES[vt]),
         cls("org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"),
-        sc._jsc.hadoopConfiguration(),
+        conf,
     )
 
 
@@ -80,7 +83,7 @@ def read_pairs(spark: SparkSession, path: str, with_file: bool = True) -> DataFr
     """(file, key, value) of every pair in the SequenceFiles under ``path``, recursively.
 
     Key and value types come from the file headers.  ``file`` is the
-    plain-text path of the SequenceFile each pair was read from.
+    plain-text path (with scheme) of the SequenceFile each pair came from.
     """
     sc = spark.sparkContext
     jvm = sc._jvm
@@ -113,13 +116,9 @@ def read_pairs(spark: SparkSession, path: str, with_file: bool = True) -> DataFr
     pairs = DataFrame(spark._jsparkSession.createDataset(javas, enc).toDF(), spark).toDF("key", "value")
     if not with_file:
         return pairs
-    # Each read partition is one split of one file: map partition index to its file.
-    splits = [(int(p.index()), p.serializableHadoopSplit().value().getPath().toUri().toString()) for p in raw.rdd().partitions()]
-    files = spark.createDataFrame(splits, "_part int, _uri string").select(
-        "_part", decoded_path(F.col("_uri")).alias("file")
-    )
-    tagged = pairs.withColumn("_part", F.spark_partition_id())
-    return tagged.join(checked_broadcast(files), "_part").select("file", "key", "value")
+    # The Hadoop scan records the file of the split each task reads; it is
+    # taken in the same stage, directly above the scan.
+    return pairs.select(F.input_file_name().alias("file"), "key", "value")
 
 
 def _slots(spark: SparkSession, n: int) -> DataFrame:
@@ -140,10 +139,12 @@ def write_per_file(
     rows to exactly one partition of one shuffle, so one task writes each
     file.  Returns the (group, file number) table.
     """
+    df = df.persist()
     groups = df.select(group).distinct()
     numbered = groups.withColumn("_g", (F.row_number().over(Window.orderBy(group)) - 1).cast("int"))
     numbered = numbered.checkpoint(eager=True)
-    n = numbered.count()
+    targets = [(r["_g"], r[group]) for r in numbered.collect()]
+    n = len(targets)
     slots = _slots(spark, n)
     placed = numbered.join(slots, numbered["_g"] == slots["_p"]).select(group, "_g", "slot")
     laid = (
@@ -155,10 +156,15 @@ def write_per_file(
     write_pairs(spark, laid, staging, key, value)
     fs, _ = hadoop_fs(spark, out)
     jvm = spark.sparkContext._jvm
-    for row in numbered.toLocalIterator():
-        src = jvm.org.apache.hadoop.fs.Path(f"{staging}/part-r-{row['_g']:05d}")
-        dst = jvm.org.apache.hadoop.fs.Path(f"{out}{row[group]}{suffix}")
-        fs.mkdirs(dst.getParent())
+    df.unpersist()
+    made: set[str] = set()
+    for number, name in targets:
+        src = jvm.org.apache.hadoop.fs.Path(f"{staging}/part-r-{number:05d}")
+        dst = jvm.org.apache.hadoop.fs.Path(f"{out}{name}{suffix}")
+        parent = dst.getParent().toString()
+        if parent not in made:
+            fs.mkdirs(dst.getParent())
+            made.add(parent)
         if not fs.rename(src, dst):
             raise OSError(f"could not move {src} to {dst}")
     return numbered
