@@ -19,10 +19,15 @@ from linework.sources.sinks import kv_line
 
 
 def write_offset_lines(df: DataFrame, out: str, value: str = "line", n_files: int | None = None) -> None:
-    """``offset TAB value`` lines to a new folder, optionally in ``n_files`` files."""
-    frame = df if n_files is None else df.repartition(n_files, "path")
+    """``offset TAB value`` lines to a new folder, optionally in ``n_files`` files.
+
+    With ``n_files`` the rows are range-partitioned on (path, offset): output
+    files are of even size even when one input file is far larger than the
+    rest, and each file's lines stay contiguous and in order.
+    """
+    frame = df
     if n_files is not None:
-        frame = frame.sortWithinPartitions("path", "offset")
+        frame = df.repartitionByRange(n_files, "path", "offset").sortWithinPartitions("path", "offset")
     frame.select(kv_line("offset", value).alias("value")).write.mode("errorifexists").text(out)
 
 
@@ -43,9 +48,10 @@ def compact_small_files(
     """Pack the text files under ``root`` into fewer ``offset TAB line`` files.
 
     The number of output files is the input size divided by
-    ``target_bytes`` (at least one); each file's lines stay together in
-    one output file.  Returns the written (path, offset, line) rows,
-    checkpointed so they are computed once.
+    ``target_bytes`` (at least one); lines keep their file order, and a
+    large input file may be spread over several output files.  Returns
+    the written (path, offset, line) rows, checkpointed so they are
+    computed once.
     """
     n_out = max(1, math.ceil(total_bytes(spark, root) / target_bytes))
     with L.split_size(spark, split_bytes):

@@ -97,13 +97,15 @@ def test_words_filters_and_counters(spark, workdir):
 
 def test_compaction_keeps_every_line_once(spark, tree, workdir):
     out = os.path.join(workdir, "compacted")
-    rows = files.compact_small_files(spark, tree, out, target_bytes=100)
-    expected = sum(len(_expected_lines(open(tree + p, "rb").read())) for p in ("/a.txt", "/sub dir/b%20+.txt", "/c.log", "/big.md"))
+    visible = ("/a.txt", "/sub dir/b%20+.txt", "/c.log", "/big.md", "/empty.txt")
+    total = sum(os.path.getsize(tree + p) for p in visible)
+    rows = files.compact_small_files(spark, tree, out, target_bytes=total // 2 + 1)
+    expected = sum(len(_expected_lines(open(tree + p, "rb").read())) for p in visible)
     assert rows.count() == expected
-    written = spark.read.text(out).count()
-    assert written == expected
+    written = [r["value"] for r in spark.read.text(out).collect()]
+    assert len(written) == expected
     n_files = len([f for f in os.listdir(out) if f.startswith("part-")])
-    assert 1 < n_files <= 5
+    assert n_files == 2
     with pytest.raises(Exception):
         files.compact_small_files(spark, tree, out, target_bytes=100)
 
