@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from linework.plans import cities, listing, records, texts, tracks
+from linework.plans import cities, landing, listing, records, texts, tracks
 from tests.oracle import assert_same, duck
 
 JOBS = [
@@ -57,6 +57,9 @@ JOBS = [
     (listing.compaction_candidates, listing.COMPACTION_CANDIDATES_SQL),
     (texts.token_count, texts.TOKEN_COUNT_SQL),
     (texts.chained_transforms, texts.CHAINED_TRANSFORMS_SQL),
+    (landing.late_landing_files, landing.LATE_LANDING_FILES_SQL),
+    (landing.city_line_copies, landing.CITY_LINE_COPIES_SQL),
+    (landing.country_code_case_conflicts, landing.COUNTRY_CODE_CASE_CONFLICTS_SQL),
 ]
 
 
@@ -101,3 +104,27 @@ def test_key_sorted_output_parts(spark, tables):
         items.sort()
         assert [p for p, _ in items] == list(range(len(items)))
         assert [k for _, k in items] == sorted(k for _, k in items)
+
+
+def test_late_files_on_built_rows(spark, tmp_path):
+    import datetime as dt
+
+    day = dt.datetime(2026, 3, 1)
+    rows = [
+        ("landing/cities/2026-03-01/a.csv", 1, "aa,x,X,1,1,1,1", day),
+        ("landing/cities/2026-03-02/b.csv", 1, "aa,x,X,1,1,1,1", day + dt.timedelta(days=1)),
+        # name date 03-01 but landed after the 03-02 file: late by 2 days
+        ("landing/cities/2026-03-01/c.csv", 1, "aa,x,X,1,1,1,1", day + dt.timedelta(days=3)),
+        ("landing/cities/no-date/d.csv", 1, "aa,x,X,1,1,1,1", day + dt.timedelta(days=9)),
+        ("landing/cities/2026-03-01/c.csv", 1, "aa,x,X,1,1,1,1", day + dt.timedelta(days=3)),
+    ]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "file string, seq bigint, line string, landed_at timestamp_ntz").write.parquet(
+        f"{folder}/city_lines.parquet"
+    )
+    late = landing.late_landing_files(spark, folder).collect()
+    assert [(r["file"], r["delay_seconds"]) for r in late] == [("landing/cities/2026-03-01/c.csv", 2 * 86400)]
+    copies = landing.city_line_copies(spark, folder).collect()
+    assert [(r["file"], r["n_rows"], r["n_lines"], r["n_copies"]) for r in copies] == [
+        ("landing/cities/2026-03-01/c.csv", 2, 1, 1)
+    ]
