@@ -77,7 +77,8 @@ def split_size(spark: SparkSession, max_bytes: int | None, open_cost: int | None
         return
     keys = {"spark.sql.files.maxPartitionBytes": str(max_bytes)}
     if open_cost is not None:
-        keys["spark.sql.files.openCostInBytes"] = str(open_cost)
+        # A zero open cost lets Spark compute a zero split size on tiny inputs.
+        keys["spark.sql.files.openCostInBytes"] = str(max(1, open_cost))
     old = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)
