@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
-
 from linework.sources import avro, indexed, seqfile, sinks
 
 
@@ -68,4 +66,3 @@ def test_kv_sink_fails_on_existing_folder(spark, workdir):
         sinks.write_kv_text(df, "k", "v", out)
     back = sinks.read_kv_text(spark, out, "string", "bigint").orderBy("key").collect()
     assert [tuple(r) for r in back] == [("a", 1), ("b", None)]
-    assert F is not None

@@ -105,4 +105,4 @@ def test_splits_match_reference_semantics(spark, texts):
 
 def test_field_out_of_range_is_null(spark):
     assert _one(spark, fn.field(fn.split_keep_empty("v"), 5), "a,b") is None
-    assert _one(spark, F.lit(1), "x") == 1
+    assert _one(spark, fn.field(F.col("v"), 0), None, "v array<string>") is None
