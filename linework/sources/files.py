@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linework.session import hadoop_fs
+from linework.session import hadoop_fs, new_run_dir
 from linework.sources import lines as L
 from linework.sources.sinks import kv_line
 
@@ -88,33 +88,31 @@ INVENTORY_SCHEMA = T.StructType(
 )
 
 
-def file_inventory(spark: SparkSession, root: str, batch: int = 10_000) -> DataFrame:
+def file_inventory(spark: SparkSession, root: str, batch: int = 50_000) -> DataFrame:
     """(path, length, modification_time) of every file under ``root``, recursively.
 
     Hidden files are included and contents are never opened: this is a
-    listing of file-system metadata, made on the driver in batches like
-    any file-system listing, one entry per file.
+    listing of file-system metadata, made on the driver like any
+    file-system listing.  Listings larger than ``batch`` entries are
+    flushed batch by batch to a Parquet folder under the scratch root, so
+    driver memory stays bounded and the result is one flat scan.
     """
     fs, jroot = hadoop_fs(spark, root)
     base = fs.makeQualified(jroot).toUri().getPath().rstrip("/")
     it = fs.listFiles(jroot, True)
     rows: list[tuple] = []
-    frames: list[DataFrame] = []
+    spill: str | None = None
     while it.hasNext():
         st = it.next()
         p = st.getPath().toUri().getPath()
-        rows.append(
-            (
-                p[len(base):],
-                int(st.getLen()),
-                dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=dt.timezone.utc),
-            )
-        )
+        when = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=dt.timezone.utc)
+        rows.append((p[len(base):], int(st.getLen()), when))
         if len(rows) >= batch:
-            frames.append(spark.createDataFrame(rows, INVENTORY_SCHEMA))
+            spill = spill or new_run_dir(spark, "inventory")
+            spark.createDataFrame(rows, INVENTORY_SCHEMA).write.mode("append").parquet(spill)
             rows = []
-    frames.append(spark.createDataFrame(rows, INVENTORY_SCHEMA))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    if spill is None:
+        return spark.createDataFrame(rows, INVENTORY_SCHEMA)
+    if rows:
+        spark.createDataFrame(rows, INVENTORY_SCHEMA).write.mode("append").parquet(spill)
+    return spark.read.parquet(spill)

@@ -14,31 +14,40 @@ from pyspark.sql import functions as F
 
 from linework.operators.joins import checked_broadcast
 
-_ROW_BITS = 33
-
 # Largest probe list turned into pushed-down IN filters.
 PUSHDOWN_PROBE_LIMIT = 10_000
 
 
 def build(df: DataFrame, keys: Sequence[str], out: str, n_files: int | None = None) -> DataFrame:
-    """Write ``df`` sorted by ``keys`` (byte order for strings) and return it with ``pos``.
+    """Write ``df`` sorted by ``keys`` (byte order for strings); return the table with ``pos``.
 
-    ``pos`` is the 0-based rank of each row in that order over the whole
-    table: per-partition row counts (one small row per partition) are
-    prefix-summed and added to each row's index within its partition.
+    The rows are range-partitioned and sorted, so every written file holds
+    one contiguous key range in order.  ``pos``, the 0-based rank of each
+    row over the whole table, is then read off the written files: files
+    are ordered by their first key, their row counts prefix-summed, and
+    each row's index within its file added.  The table is written once
+    and the result is derived from it.
     """
     keys = list(keys)
-    laid = (df.repartitionByRange(n_files, *keys) if n_files else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
-    laid = laid.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    laid.drop("_rid").write.mode("errorifexists").parquet(out)
-    with_part = laid.withColumns(
-        {"_part": F.shiftright("_rid", _ROW_BITS), "_idx": F.col("_rid").bitwiseAND((1 << _ROW_BITS) - 1)}
+    spark = df.sparkSession
+    laid = df.repartitionByRange(n_files, *keys) if n_files else df.repartitionByRange(*keys)
+    laid.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(out)
+    return with_positions(spark, out, keys)
+
+
+def with_positions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Rows of a key-sorted table with their global 0-based ``pos``."""
+    keys = list(keys)
+    rows = spark.read.parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    per_file = rows.groupBy("_file").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*keys)).alias("_first")
     )
-    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
-    ranked = with_part.join(checked_broadcast(bases), "_part")
-    return ranked.withColumn("pos", F.col("_base") + F.col("_idx")).drop("_rid", "_part", "_idx", "_base")
+    earlier = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_file.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    ranked = rows.join(checked_broadcast(bases), "_file")
+    return ranked.withColumn("pos", F.col("_base") + F.col("_row")).drop("_file", "_row", "_base")
 
 
 def lookup(spark: SparkSession, path: str, probes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -121,3 +121,9 @@ def test_inventory_lists_hidden_and_empty(spark, tree):
     got = {r["path"]: r["length"] for r in files.file_inventory(spark, tree).collect()}
     assert got["/_hidden/h.txt"] == 7 and got["/.dot.txt"] == 4 and got["/empty.txt"] == 0
     assert got["/a.txt"] == len("é b\r\n\nc d e\rlast".encode())
+
+
+def test_inventory_spills_large_listings(spark, tree):
+    small = {tuple(r) for r in files.file_inventory(spark, tree).collect()}
+    spilled = {tuple(r) for r in files.file_inventory(spark, tree, batch=2).collect()}
+    assert small == spilled and len(small) == 7
