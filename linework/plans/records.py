@@ -3,9 +3,10 @@ layouts, sinks, Avro conversion and user-defined functions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linework import functions as fn
 from linework.functions import upper
 from linework.operators import aggregates, joins, layout, records, udfs
 from linework.plans.cities import CITY_COLUMNS_SQL, city_lines, country_lines
@@ -128,11 +129,9 @@ def udf_scalar(spark: SparkSession, folder: str) -> DataFrame:
     """A user Python function registered once and called from a dataflow and from SQL."""
     fn = udfs.register_python_upper(spark, "user_upper")
     names = city_records(spark, folder).select("cityFullName").distinct()
-    view = f"distinct_city_names_{abs(hash(folder)) % 10**8}"
-    names.createOrReplaceTempView(view)
-    via_sql = spark.sql(f"SELECT cityFullName, user_upper(cityFullName) AS via_sql FROM {view}")
-    via_flow = names.select("cityFullName", fn("cityFullName").alias("via_dataflow"))
-    return via_flow.join(via_sql, "cityFullName").select("cityFullName", "via_dataflow", "via_sql")
+    view = f"city_names_upper_{abs(hash(folder)) % 10**8}"
+    names.select("cityFullName", fn("cityFullName").alias("via_dataflow")).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT cityFullName, via_dataflow, user_upper(cityFullName) AS via_sql FROM {view}")
 
 
 UDAF_ALGEBRAIC_SQL = "SELECT countryCode, count(*) AS n FROM city_records GROUP BY countryCode"
@@ -257,13 +256,19 @@ def avro_population_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_csv_to_avro(spark: SparkSession, folder: str) -> DataFrame:
-    """Country lines of exactly two fields written as uncompressed Avro."""
-    parsed = records.parse_country(country_lines(spark, folder)).checkpoint(eager=True)
+    """Country lines of exactly two fields written as uncompressed Avro.
+
+    Kept and rejected lines are counted in the pass that writes the Avro.
+    """
+    lines = country_lines(spark, folder)
+    obs = Observation("country_csv_to_avro")
+    widths = lines.withColumn("_n", F.size(fn.split_drop_trailing("line"))).observe(
+        obs, F.count_if(F.col("_n") == 2).alias("kept"), F.count_if(F.col("_n") != 2).alias("rejected")
+    )
     out = new_run_dir(spark, "country-avro")
-    avro.write_avro(parsed, out, avro.COUNTRY_SCHEMA)
-    total = country_lines(spark, folder).count()
-    report("country_csv_to_avro", {"kept": parsed.count(), "rejected": total - parsed.count()})
-    return parsed
+    avro.write_avro(records.parse_country(widths), out, avro.COUNTRY_SCHEMA)
+    report("country_csv_to_avro", obs.get)
+    return records.parse_country(lines)
 
 
 CITY_CSV_TO_AVRO_SQL = (
@@ -274,13 +279,16 @@ CITY_CSV_TO_AVRO_SQL = (
 
 
 def _city_avro(spark: SparkSession, folder: str, out: str) -> dict:
-    classified = records.classify_cities(city_lines(spark, folder)).checkpoint(eager=True)
+    """Typed city lines to Avro under the drop policy; counts from the same pass."""
+    obs = Observation("city_csv_to_avro")
+    classified = records.classify_cities(city_lines(spark, folder)).observe(
+        obs,
+        F.count_if(F.col("reason").isNull()).alias("kept"),
+        F.count_if(F.col("reason") == "width").alias("dropped"),
+        F.count_if(F.col("reason") == "integer").alias("rejected"),
+    )
     avro.write_avro(classified.where(F.col("reason").isNull()), out, avro.CITY_SCHEMA)
-    counts = {
-        r["reason"] or "kept": r["n"]
-        for r in classified.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    return {"kept": counts.get("kept", 0), "dropped": counts.get("width", 0), "rejected": counts.get("integer", 0)}
+    return obs.get
 
 
 def city_csv_to_avro(spark: SparkSession, folder: str) -> DataFrame:
