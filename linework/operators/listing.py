@@ -14,10 +14,22 @@ HIDDEN_PART = r"(^|/)[_.]"
 
 
 def latest_entries(listing: DataFrame) -> DataFrame:
-    """One row per path: the entry with the latest modification, then largest size."""
-    best = F.max(F.struct("modified_at", "size_bytes", "is_dir")).alias("_best")
-    return listing.groupBy("path").agg(best).select(
-        "path", "_best.modified_at", "_best.size_bytes", "_best.is_dir"
+    """One row per path: the entry with the latest modification, then largest size.
+
+    Entries are shuffled once by path.  The largest size per (path, time)
+    comes first, so times are unique per path when ``max_by`` picks the
+    latest; both steps are hash aggregations on fixed-width values and the
+    second reuses the first's partitioning.
+    """
+    per_time = (
+        listing.repartition("path")
+        .groupBy("path", "modified_at")
+        .agg(F.max("size_bytes").alias("size_bytes"), F.max("is_dir").alias("is_dir"))
+    )
+    return per_time.groupBy("path").agg(
+        F.max("modified_at").alias("modified_at"),
+        F.max_by("size_bytes", "modified_at").alias("size_bytes"),
+        F.max_by("is_dir", "modified_at").alias("is_dir"),
     )
 
 

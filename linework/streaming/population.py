@@ -5,8 +5,9 @@ checkpoint); lines are validated with the shared batch rule.  State is
 one running total per country code, kept in the checkpointed state
 store, so a restarted query continues from its saved totals.
 
-All outputs go to append-only Parquet folders through Spark's file
-sink, which commits each micro-batch exactly once:
+All outputs are append-only streams written to a caller-chosen sink
+(``start_append``); with Spark's file sinks each micro-batch is
+committed exactly once:
 
 * ``valid_cities``: the passing lines (stateless);
 * ``population_changes``: after each micro-batch, the new total of every
@@ -136,16 +137,30 @@ def running_totals(
     )
 
 
-def start_to_parquet(
-    stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, name: str | None = None
+def start_append(
+    stream: DataFrame,
+    out: str | None,
+    checkpoint: str,
+    fmt: str = "parquet",
+    available_now: bool = True,
+    name: str | None = None,
+    **options: str,
 ) -> StreamingQuery:
-    """Append ``stream`` to Parquet files under ``out``, exactly once per micro-batch."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    """Append ``stream`` to the caller's sink (a format plus options), exactly once per micro-batch.
+
+    File formats commit each micro-batch through the sink's own log; other
+    append sinks (for example a message bus) take their usual options.
+    With ``available_now`` the query processes what has landed and stops;
+    otherwise it keeps running and picks up new files as they arrive.
+    """
+    writer = stream.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
+    for key, value in options.items():
+        writer = writer.option(key, value)
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(out)
+    return writer.start(out) if out is not None else writer.start()
 
 
 def latest_totals(changes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def _run(spark, root, build, waves):
     out, ckpt, watch = f"{root}/out", f"{root}/ckpt", f"{root}/landing"
     for i, data in enumerate(waves):
         write_bytes(f"{watch}/day{i}/cities-{i}.csv", data)
-        P.start_to_parquet(build(spark, watch), out, ckpt).awaitTermination()
+        P.start_append(build(spark, watch), out, ckpt).awaitTermination()
     return spark.read.parquet(out)
 
 
@@ -54,7 +54,7 @@ def test_running_totals_once_per_line(spark, workdir):
     for i, wave in enumerate(rows):
         ts = dt.datetime(2026, 1, 1 + i)
         spark.createDataFrame([(f, s, line, ts) for f, s, line in wave], P_SCHEMA).write.mode("append").parquet(watch)
-        P.start_to_parquet(P.running_totals(P.landed_records(spark, watch, P_SCHEMA)), out, ckpt).awaitTermination()
+        P.start_append(P.running_totals(P.landed_records(spark, watch, P_SCHEMA)), out, ckpt).awaitTermination()
     got = sorted((r["file"], r["seq"], r["countryCode"], r["total"]) for r in spark.read.parquet(out).collect())
     assert got == [
         ("f1", 1, "aa", 100), ("f1", 2, "aa", 350), ("f1", 3, "bb", 7), ("f2", 1, "aa", 351), ("f2", 2, "aa", 352)
@@ -62,3 +62,10 @@ def test_running_totals_once_per_line(spark, workdir):
 
 
 P_SCHEMA = "file string, seq bigint, line string, landed_at timestamp_ntz"
+
+
+def test_sink_format_is_the_callers(spark, workdir):
+    watch, out, ckpt = f"{workdir}/landing", f"{workdir}/json", f"{workdir}/ckpt"
+    write_bytes(f"{watch}/d/c.csv", WAVE_1)
+    P.start_append(P.valid_cities(P.landed_text(spark, watch)), out, ckpt, fmt="json").awaitTermination()
+    assert sorted(r["countryCode"] for r in spark.read.json(out).collect()) == ["aa", "aa"]
