@@ -48,7 +48,7 @@ def late_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     later = Window.orderBy(F.col("name_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     bounds = per_date.select("name_date", F.min("_first").over(later).alias("later_name_landed_at"))
-    late = files.join(F.broadcast(bounds), "name_date").where(F.col("later_name_landed_at") < F.col("landed_at"))
+    late = files.join(joins.checked_broadcast(bounds), "name_date").where(F.col("later_name_landed_at") < F.col("landed_at"))
     return late.select(
         "file",
         "name_date",
