@@ -46,6 +46,24 @@ def register_python_upper(spark: SparkSession, name: str = "py_upper"):
 # ---- aggregates ---------------------------------------------------------------
 
 
+def key_runs(table: pa.Table, key: str) -> Iterator[tuple[object, pa.Table]]:
+    """(key value, rows) for each distinct key of an Arrow table.
+
+    The table is sorted by key once and cut at key changes, so the work is
+    linear in the rows after the sort, whatever the number of keys.
+    """
+    if table.num_rows == 0:
+        return
+    ordered = table.take(pc.sort_indices(table, sort_keys=[(key, "ascending")], null_placement="at_end"))
+    encoded = pc.run_end_encode(ordered.column(key).combine_chunks())
+    ends = encoded.run_ends.to_pylist()
+    values = encoded.values.to_pylist()
+    start = 0
+    for end, value in zip(ends, values):
+        yield value, ordered.slice(start, end - start)
+        start = end
+
+
 def algebraic_aggregate(
     df: DataFrame,
     key: str,
@@ -73,10 +91,9 @@ def algebraic_aggregate(
                 continue
             table = pa.Table.from_batches([batch])
             keys_out, parts = [], []
-            for k in pc.unique(table.column(key)).to_pylist():
-                mask = pc.is_null(table.column(key)) if k is None else pc.equal(table.column(key), k)
+            for k, rows in key_runs(table, key):
                 keys_out.append(k)
-                parts.append(initial(pc.filter(table.column(value), mask).combine_chunks()))
+                parts.append(initial(rows.column(value).combine_chunks()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys_out, table.schema.field(key).type), pa.array(parts, _arrow_type(partial_type))],
                 names=[key, "_partial"],
@@ -142,10 +159,9 @@ def chunked_aggregate(
                     continue
                 table = pa.Table.from_batches([batch])
                 keys_out, states = [], []
-                for k in pc.unique(table.column(key)).to_pylist():
-                    mask = pc.is_null(table.column(key)) if k is None else pc.equal(table.column(key), k)
+                for k, rows in key_runs(table, key):
                     keys_out.append(k)
-                    states.append(step(start(), pc.filter(table.column(value), mask).combine_chunks()))
+                    states.append(step(start(), rows.column(value).combine_chunks()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys_out, table.schema.field(key).type), pa.array(states, table.schema.field(value).type)],
                     names=[key, value],

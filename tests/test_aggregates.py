@@ -111,3 +111,12 @@ def test_hash_sorted_parts(spark):
         assert [k for _, k in rows] == sorted(k for _, k in rows)
     one = layout.hash_sorted_parts(df, "k", 1).collect()
     assert sorted((r["pos"], r["k"]) for r in one) == list(enumerate(sorted("qwertyuiopasdfgh")))
+
+
+def test_key_runs_cover_every_row_once():
+    import pyarrow as pa
+
+    t = pa.table({"k": ["b", None, "a", "b", None, "a", "c"], "v": [1, 2, 3, 4, 5, 6, 7]})
+    got = {k: sorted(rows.column("v").to_pylist()) for k, rows in udfs.key_runs(t, "k")}
+    assert got == {"a": [3, 6], "b": [1, 4], "c": [7], None: [2, 5]}
+    assert list(udfs.key_runs(t.slice(0, 0), "k")) == []
