@@ -148,11 +148,15 @@ def _in_split_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         width[last] += crlf
         row_of_piece = np.repeat(np.arange(batch.num_rows), counts)
 
-        uri_np = uri.to_numpy(zero_copy_only=False)
-        block_np = block.to_numpy(zero_copy_only=False)
-        row_new = np.ones(batch.num_rows, dtype=bool)
-        row_new[1:] = (uri_np[1:] != uri_np[:-1]) | (block_np[1:] != block_np[:-1])
-        first_key = (uri_np[0], int(block_np[0]))
+        n = batch.num_rows
+        row_new = np.ones(n, dtype=bool)
+        if n > 1:
+            changed = pc.or_(
+                pc.not_equal(uri.slice(1), uri.slice(0, n - 1)),
+                pc.not_equal(block.slice(1), block.slice(0, n - 1)),
+            )
+            row_new[1:] = changed.to_numpy(zero_copy_only=False)
+        first_key = (uri[0].as_py(), block[0].as_py())
         continues = carry_key == first_key
         if continues:
             row_new[0] = False
@@ -175,8 +179,7 @@ def _in_split_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             off[head] += carry_off
             no[head] += carry_no
         # state for the next batch: the key of the last row and its running totals
-        last_row = batch.num_rows - 1
-        carry_key = (uri_np[last_row], int(block_np[last_row]))
+        carry_key = (uri[n - 1].as_py(), block[n - 1].as_py())
         if nflat:
             carry_off = int(off[-1] + width[-1])
             carry_no = int(no[-1] + 1)

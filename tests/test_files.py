@@ -127,3 +127,17 @@ def test_inventory_spills_large_listings(spark, tree):
     small = {tuple(r) for r in files.file_inventory(spark, tree).collect()}
     spilled = {tuple(r) for r in files.file_inventory(spark, tree, batch=2).collect()}
     assert small == spilled and len(small) == 7
+
+
+def test_offsets_carry_across_arrow_batches(spark, tree):
+    expected = sorted(tuple(r) for r in lines.read_positioned_lines(spark, tree).collect())
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        for split in (None, 50):
+            with lines.split_size(spark, split, 1 if split else None):
+                got = sorted(tuple(r) for r in lines.read_positioned_lines(spark, tree).collect())
+            assert got == expected
+    finally:
+        spark.conf.set(key, old)
