@@ -71,3 +71,11 @@ def compaction_candidates(listing: DataFrame, threshold: int = 16 * 1024 * 1024)
         .agg(F.count(F.lit(1)).alias("n_small"), F.sum("size_bytes").alias("small_bytes"))
         .where(F.col("n_small") >= 2)
     )
+
+
+def growth_by_day(listing: DataFrame) -> DataFrame:
+    """Files and bytes per directory and day of last modification (files only)."""
+    files = latest_entries(listing).where(~F.col("is_dir"))
+    return files.groupBy(directory_of().alias("directory"), F.to_date("modified_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("size_bytes").alias("bytes")
+    )

@@ -294,22 +294,24 @@ def city_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected city lines with their reason.
 
     Accepted rows are written as Avro with the city schema and rejected
-    rows (with reasons) to a separate quarantine folder; the per-reason
-    counts are reported and the quarantine rows returned.
+    rows (with reasons) to a separate quarantine folder.  The lines are
+    classified once (kept for both writes); the per-reason counts are
+    gathered while the quarantine is written, and the quarantine rows are
+    returned from what was written.
     """
-    classified = records.classify_cities(city_lines(spark, folder, "seq", "file"), keep=("seq", "file"))
-    classified = classified.checkpoint(eager=True)
+    classified = records.classify_cities(city_lines(spark, folder, "seq", "file"), keep=("seq", "file")).persist()
     run = new_run_dir(spark, "city-quarantine")
-    accepted = classified.where(F.col("reason").isNull())
-    avro.write_avro(accepted, f"{run}/accepted", avro.CITY_SCHEMA)
+    avro.write_avro(classified.where(F.col("reason").isNull()), f"{run}/accepted", avro.CITY_SCHEMA)
+    obs = Observation("city_parse_quarantine")
     rejected = classified.where(F.col("reason").isNotNull()).select(
         "seq", "file", F.col("_line").alias("line"), "reason"
     )
-    rejected.write.mode("errorifexists").parquet(f"{run}/quarantine")
-    back = spark.read.parquet(f"{run}/quarantine")
-    counts = {r["reason"]: r["n"] for r in back.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
-    report("city_parse_quarantine", counts)
-    return back
+    rejected.observe(
+        obs, F.count_if(F.col("reason") == "width").alias("width"), F.count_if(F.col("reason") == "integer").alias("integer")
+    ).write.mode("errorifexists").parquet(f"{run}/quarantine")
+    classified.unpersist()
+    report("city_parse_quarantine", obs.get)
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 CITY_RULE_ACCEPTANCE_SQL = (

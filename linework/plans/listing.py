@@ -54,3 +54,15 @@ def directory_size_summary(spark: SparkSession, folder: str) -> DataFrame:
 def compaction_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Directories with two or more visible files under 16 MiB."""
     return listing.compaction_candidates(object_listing(spark, folder))
+
+
+DIRECTORY_GROWTH_BY_DAY_SQL = _LATEST + r"""
+SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory, CAST(modified_at AS DATE) AS day,
+       count(*) AS n_files, CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM e WHERE NOT is_dir GROUP BY 1, 2
+"""
+
+
+def directory_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes per directory and day of modification, to plan compaction ahead of growth."""
+    return listing.growth_by_day(object_listing(spark, folder))

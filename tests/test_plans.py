@@ -55,6 +55,7 @@ JOBS = [
     (listing.listing_file_selection, listing.LISTING_FILE_SELECTION_SQL),
     (listing.directory_size_summary, listing.DIRECTORY_SIZE_SUMMARY_SQL),
     (listing.compaction_candidates, listing.COMPACTION_CANDIDATES_SQL),
+    (listing.directory_growth_by_day, listing.DIRECTORY_GROWTH_BY_DAY_SQL),
     (texts.token_count, texts.TOKEN_COUNT_SQL),
     (texts.chained_transforms, texts.CHAINED_TRANSFORMS_SQL),
     (landing.late_landing_files, landing.LATE_LANDING_FILES_SQL),
