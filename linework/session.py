@@ -33,8 +33,9 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for job-owned intermediate data.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set does it create a local one and register it
-    as the checkpoint folder, so later ``checkpoint()`` calls agree.
+    Only when neither is set and the master is local does it create a
+    local one and register it as the checkpoint folder, so later
+    ``checkpoint()`` calls agree; on a cluster it asks for the setting.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +45,8 @@ def scratch_root(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="linework-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
