@@ -50,6 +50,21 @@ def long_max(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     return df.groupBy(key).agg(F.max(value).alias(out))
 
 
+def keyed_max(
+    keys: DataFrame, items: DataFrame, key: str, value: str, out: str, empty_value: int | None = None
+) -> DataFrame:
+    """Largest non-NULL ``value`` per listed key; ``empty_value`` for keys without items.
+
+    Maxima are computed per key first (partial maxima before the
+    shuffle), then joined to the key list.  ``empty_value`` lets callers
+    ask for a sentinel such as the smallest long instead of NULL.
+    """
+    maxima = items.groupBy(key).agg(F.max(value).alias("_m"), F.count(F.lit(1)).alias("_rows"))
+    joined = keys.select(key).join(maxima, key, "left")
+    empty = F.lit(empty_value).cast(items.schema[value].dataType)
+    return joined.select(key, F.when(F.col("_rows").isNull(), empty).otherwise(F.col("_m")).alias(out))
+
+
 def global_max(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """One row: the SQL maximum of each column as BIGINT (NULL when no value)."""
     return df.agg(*[F.max(F.col(c).cast("bigint")).alias(out) for out, c in columns.items()])

@@ -19,11 +19,11 @@ from linework.sources import avro, sinks
 from linework.streaming.rules import valid_stream_line
 
 
-def country_lines(spark: SparkSession, folder: str) -> DataFrame:
+def load_country_lines(spark: SparkSession, folder: str) -> DataFrame:
     return records.landed_lines(table(spark, folder, "country_lines").select("seq", "line"))
 
 
-def city_lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+def load_city_lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     return records.landed_lines(table(spark, folder, "city_lines").select(*cols, "line"))
 
 
@@ -54,7 +54,7 @@ def country_population_by_name(spark: SparkSession, folder: str, on_error: str =
     """
     obs = Observation("population_by_name")
     result = joins.population_by_name(
-        country_lines(spark, folder), city_lines(spark, folder), on_error, observation=obs
+        load_country_lines(spark, folder), load_city_lines(spark, folder), on_error, observation=obs
     )
     out = new_run_dir(spark, "population-by-name")
     sinks.write_kv_text(result, "country", "population", out, n_files=3, hash_by_key=True, sort_by_key=True)
@@ -83,9 +83,9 @@ FROM dim d LEFT JOIN totals t ON d.countryCode = t.code
 """
 
 
-def population_by_code_frame(spark: SparkSession, folder: str, on_error: str = "drop", observation=None) -> DataFrame:
+def _population_by_code(spark: SparkSession, folder: str, on_error: str = "drop", observation=None) -> DataFrame:
     return joins.population_by_code(
-        country_lines(spark, folder), city_lines(spark, folder), on_error, observation=observation
+        load_country_lines(spark, folder), load_city_lines(spark, folder), on_error, observation=observation
     )
 
 
@@ -96,7 +96,7 @@ def country_population_by_code(spark: SparkSession, folder: str, on_error: str =
     returns the (checkpointed) rows behind it.
     """
     obs = Observation("population_by_code")
-    result = population_by_code_frame(spark, folder, on_error, obs).checkpoint(eager=True)
+    result = _population_by_code(spark, folder, on_error, obs).checkpoint(eager=True)
     out = new_run_dir(spark, "population-by-code")
     ordered = result.orderBy("countryCode").coalesce(1)
     ordered.select(sinks.kv_line("country", "population").alias("value")).write.mode("errorifexists").text(out)
@@ -115,9 +115,9 @@ JOIN_RULE_DIFFERENCES_SQL = (
 
 def join_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Country names whose totals differ between the name join and the code join."""
-    a = joins.population_by_name(country_lines(spark, folder), city_lines(spark, folder), "drop")
+    a = joins.population_by_name(load_country_lines(spark, folder), load_city_lines(spark, folder), "drop")
     b = (
-        population_by_code_frame(spark, folder, "drop")
+        _population_by_code(spark, folder, "drop")
         .groupBy("country")
         .agg(F.sum("population").alias("by_code"))
     )
@@ -133,9 +133,9 @@ COUNTRY_TOTAL_UPPER_NAMES_SQL = (
 
 def country_total_upper_names(spark: SparkSession, folder: str) -> DataFrame:
     """Population per upper-cased country name, so case variants merge."""
-    lookup = joins.lookup_last_wins(country_lines(spark, folder))
+    lookup = joins.lookup_last_wins(load_country_lines(spark, folder))
     lookup = lookup.withColumn("countryName", upper("countryName"))
-    facts = joins.city_facts(city_lines(spark, folder))
+    facts = joins.city_facts(load_city_lines(spark, folder))
     rejected, counted = joins.by_name_rules(facts)
     facts = facts.where(~rejected & counted).select(
         F.col("code").alias("countryCode"), F.col("pop").alias("population")
@@ -155,7 +155,7 @@ WHERE len(f) >= 2 GROUP BY f[1]
 
 def lookup_last_wins(spark: SparkSession, folder: str) -> DataFrame:
     """Country code to name, the last line winning for a repeated code."""
-    return joins.lookup_last_wins(country_lines(spark, folder))
+    return joins.lookup_last_wins(load_country_lines(spark, folder))
 
 
 DUPLICATE_COUNTRY_CODES_SQL = r"""
@@ -168,7 +168,7 @@ WHERE len(f) >= 2 GROUP BY f[1] HAVING count(*) > 1
 
 def duplicate_country_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Codes defined on several lines, with the first and the winning name."""
-    return joins.duplicate_codes(country_lines(spark, folder))
+    return joins.duplicate_codes(load_country_lines(spark, folder))
 
 
 REQUIRED_FIELDS_FILTER_SQL = r"""
@@ -180,7 +180,7 @@ WHERE len(f) >= 5 AND f[1] <> '' AND f[5] <> ''
 
 def required_fields_filter(spark: SparkSession, folder: str) -> DataFrame:
     """(seq, code, population text) of city lines with both fields filled."""
-    return records.required_fields(city_lines(spark, folder, "seq"), keep=("seq",))
+    return records.required_fields(load_city_lines(spark, folder, "seq"), keep=("seq",))
 
 
 BROADCAST_LOOKUP_JOIN_SQL = (
@@ -192,8 +192,8 @@ BROADCAST_LOOKUP_JOIN_SQL = (
 
 def broadcast_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each city fact with its country name; the lookup is copied to every task."""
-    facts = records.required_fields(city_lines(spark, folder, "seq"), keep=("seq",))
-    lookup = joins.lookup_last_wins(country_lines(spark, folder))
+    facts = records.required_fields(load_city_lines(spark, folder, "seq"), keep=("seq",))
+    lookup = joins.lookup_last_wins(load_country_lines(spark, folder))
     return joins.broadcast_lookup_join(facts, lookup).select("seq", "countryCode", "country", "population")
 
 
@@ -210,8 +210,8 @@ def tagged_union(spark: SparkSession, folder: str) -> DataFrame:
     """Country (tag 1) and city (tag 2) lines as one (key, source, value) bag."""
     return records.tagged_union(
         {
-            1: records.country_pairs(country_lines(spark, folder)),
-            2: records.city_pairs(city_lines(spark, folder)),
+            1: records.country_pairs(load_country_lines(spark, folder)),
+            2: records.city_pairs(load_city_lines(spark, folder)),
         }
     )
 
@@ -234,7 +234,7 @@ PARSE_COUNTRY_SQL = (
 
 def parse_country(spark: SparkSession, folder: str) -> DataFrame:
     """(seq, code, name) of country lines with exactly two fields."""
-    return records.parse_country(country_lines(spark, folder))
+    return records.parse_country(load_country_lines(spark, folder))
 
 
 COUNTRY_REJECT_REPORT_SQL = (
@@ -246,7 +246,7 @@ COUNTRY_REJECT_REPORT_SQL = (
 
 def country_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Country lines that conversion rejects, with their field count."""
-    return records.country_rejects(country_lines(spark, folder))
+    return records.country_rejects(load_country_lines(spark, folder))
 
 
 _JAVA_DOUBLE_DUCK = (
@@ -282,7 +282,7 @@ PARSE_CITY_SQL = (
 
 def parse_city(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
     """Typed city rows of seven-field lines, with seq and file."""
-    return records.parse_city(city_lines(spark, folder, "seq", "file"), keep=("seq", "file"), on_error=on_error)
+    return records.parse_city(load_city_lines(spark, folder, "seq", "file"), keep=("seq", "file"), on_error=on_error)
 
 
 CITY_PARSE_QUARANTINE_SQL = (
@@ -299,7 +299,7 @@ def city_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     gathered while the quarantine is written, and the quarantine rows are
     returned from what was written.
     """
-    classified = records.classify_cities(city_lines(spark, folder, "seq", "file"), keep=("seq", "file")).persist()
+    classified = records.classify_cities(load_city_lines(spark, folder, "seq", "file"), keep=("seq", "file")).persist()
     run = new_run_dir(spark, "city-quarantine")
     avro.write_avro(classified.where(F.col("reason").isNull()), f"{run}/accepted", avro.CITY_SCHEMA)
     obs = Observation("city_parse_quarantine")
@@ -338,11 +338,11 @@ CITY_RULE_ACCEPTANCE_SQL = (
 def city_rule_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     """How many city lines each of the four parsing rules accepts, in one pass."""
     codes = joins.checked_broadcast(
-        joins.country_dimension(country_lines(spark, folder), "drop").select(
+        joins.country_dimension(load_country_lines(spark, folder), "drop").select(
             F.col("countryCode").alias("_code"), F.lit(True).alias("_listed")
         )
     )
-    facts = joins.city_facts(city_lines(spark, folder))
+    facts = joins.city_facts(load_city_lines(spark, folder))
     facts = facts.join(codes, facts["code"] == codes["_code"], "left")
     _, by_name = joins.by_name_rules(facts)
     by_code = F.col("_listed").isNotNull() & (F.col("n_fields") >= 5) & (F.col("pop_text") != "") & F.col("pop").isNotNull()
@@ -372,11 +372,11 @@ FROM city_lines
 
 def csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """City lines as positional tuples of nullable text fields."""
-    return records.csv_load(city_lines(spark, folder))
+    return records.csv_load(load_city_lines(spark, folder))
 
 
 def _distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return city_lines(spark, folder).select("line").distinct()
+    return load_city_lines(spark, folder).select("line").distinct()
 
 
 SPLIT_KEEP_EMPTY_SQL = r"""
@@ -404,7 +404,7 @@ def split_drop_trailing(spark: SparkSession, folder: str) -> DataFrame:
 def _population_values(spark: SparkSession, folder: str) -> DataFrame:
     f = fn.split_keep_empty(F.col("line"))
     return (
-        city_lines(spark, folder)
+        load_city_lines(spark, folder)
         .select(f.alias("_f"))
         .where(F.size("_f") >= 5)
         .select(F.get("_f", 4).alias("value"))
@@ -452,5 +452,5 @@ def sql_to_upper(spark: SparkSession, folder: str) -> DataFrame:
 
     register_sql_upper(spark)
     view = f"parsed_country_{abs(hash(folder)) % 10**8}"
-    records.parse_country(country_lines(spark, folder)).createOrReplaceTempView(view)
+    records.parse_country(load_country_lines(spark, folder)).createOrReplaceTempView(view)
     return spark.sql(f"SELECT seq, countryName, to_upper(countryName) AS upper FROM {view}")

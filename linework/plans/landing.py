@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.operators import joins
-from linework.plans.cities import city_lines, country_lines
+from linework.plans.cities import load_city_lines, load_country_lines
 from linework.plans.tables import table
 
 NAME_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
@@ -110,8 +110,8 @@ def country_code_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     codes it matches ignoring case.  Cities are counted per code before
     any join, so only one row per distinct code meets the (small) list.
     """
-    listed = joins.lookup_last_wins(country_lines(spark, folder)).select(F.col("countryCode").alias("code"))
-    facts = joins.city_facts(city_lines(spark, folder))
+    listed = joins.lookup_last_wins(load_country_lines(spark, folder)).select(F.col("countryCode").alias("code"))
+    facts = joins.city_facts(load_city_lines(spark, folder))
     pop = F.when(F.col("n_fields") >= 5, F.col("pop"))
     per_code = facts.groupBy("code").agg(F.count(F.lit(1)).alias("n_lines"), F.sum(pop).alias("population"))
     small = joins.checked_broadcast(listed)

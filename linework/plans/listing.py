@@ -37,23 +37,23 @@ GROUP BY 1 HAVING count(*) >= 2
 """
 
 
-def object_listing(spark: SparkSession, folder: str) -> DataFrame:
+def load_object_listing(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "object_listing")
 
 
 def listing_file_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Visible CSV/TSV objects over 1 KiB, each path once."""
-    return listing.select_files(object_listing(spark, folder))
+    return listing.select_files(load_object_listing(spark, folder))
 
 
 def directory_size_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Files, bytes and latest modification per directory."""
-    return listing.directory_summary(object_listing(spark, folder))
+    return listing.directory_summary(load_object_listing(spark, folder))
 
 
 def compaction_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Directories with two or more visible files under 16 MiB."""
-    return listing.compaction_candidates(object_listing(spark, folder))
+    return listing.compaction_candidates(load_object_listing(spark, folder))
 
 
 DIRECTORY_GROWTH_BY_DAY_SQL = _LATEST + r"""
@@ -65,4 +65,4 @@ FROM e WHERE NOT is_dir GROUP BY 1, 2
 
 def directory_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Files and bytes per directory and day of modification, to plan compaction ahead of growth."""
-    return listing.growth_by_day(object_listing(spark, folder))
+    return listing.growth_by_day(load_object_listing(spark, folder))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from linework import functions as fn
 from linework.functions import upper
 from linework.operators import aggregates, joins, layout, records, udfs
-from linework.plans.cities import CITY_COLUMNS_SQL, city_lines, country_lines
+from linework.plans.cities import CITY_COLUMNS_SQL, load_city_lines, load_country_lines
 from linework.plans.tables import report, table
 from linework.session import new_run_dir
 from linework.sources import avro, sinks
 
 
-def city_records(spark: SparkSession, folder: str) -> DataFrame:
+def load_city_records(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "city_records")
 
 
@@ -29,7 +29,7 @@ FROM city_records GROUP BY countryCode, regionCode
 
 def grouped_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Population per (countryCode, regionCode), partial sums before the shuffle."""
-    return aggregates.grouped_sum(city_records(spark, folder), ["countryCode", "regionCode"], "population")
+    return aggregates.grouped_sum(load_city_records(spark, folder), ["countryCode", "regionCode"], "population")
 
 
 COUNTRY_CITY_PROFILE_SQL = """
@@ -41,7 +41,7 @@ FROM city_records GROUP BY countryCode
 
 def country_city_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, rows with a population, largest and total population per code."""
-    return aggregates.group_profile(city_records(spark, folder))
+    return aggregates.group_profile(load_city_records(spark, folder))
 
 
 REQUIRED_FIELDS_RECORDS_SQL = "SELECT countryCode, population FROM city_records WHERE population IS NOT NULL"
@@ -49,7 +49,7 @@ REQUIRED_FIELDS_RECORDS_SQL = "SELECT countryCode, population FROM city_records
 
 def required_fields_records(spark: SparkSession, folder: str) -> DataFrame:
     """(countryCode, population) of records with a population."""
-    return records.required_records(city_records(spark, folder))
+    return records.required_records(load_city_records(spark, folder))
 
 
 BAG_COUNT_SQL = """
@@ -63,8 +63,8 @@ FROM codes c LEFT JOIN city_records r ON r.countryCode = c.countryCode GROUP BY
 
 def bag_count(spark: SparkSession, folder: str) -> DataFrame:
     """City records per listed country code, 0 for codes without records."""
-    codes = joins.lookup_last_wins(country_lines(spark, folder)).select("countryCode")
-    return aggregates.keyed_counts(codes, city_records(spark, folder), "countryCode", "n_cities")
+    codes = joins.lookup_last_wins(load_country_lines(spark, folder)).select("countryCode")
+    return aggregates.keyed_counts(codes, load_city_records(spark, folder), "countryCode", "n_cities")
 
 
 LONG_MAX_SQL = "SELECT countryCode, max(population) AS max_population FROM city_records GROUP BY countryCode"
@@ -72,7 +72,7 @@ LONG_MAX_SQL = "SELECT countryCode, max(population) AS max_population FROM city_
 
 def long_max(spark: SparkSession, folder: str) -> DataFrame:
     """Largest population per code, exact in 64 bits."""
-    return aggregates.long_max(city_records(spark, folder), "countryCode", "population", "max_population")
+    return aggregates.long_max(load_city_records(spark, folder), "countryCode", "population", "max_population")
 
 
 BIGINT_MAX_SQL = (
@@ -83,7 +83,7 @@ BIGINT_MAX_SQL = (
 def bigint_max(spark: SparkSession, folder: str) -> DataFrame:
     """SQL maxima of population and regionCode over all records."""
     return aggregates.global_max(
-        city_records(spark, folder), {"max_population": "population", "max_region": "regionCode"}
+        load_city_records(spark, folder), {"max_population": "population", "max_region": "regionCode"}
     )
 
 
@@ -102,7 +102,7 @@ FROM v GROUP BY "column"
 
 def encoded_size_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-width against variable-length bytes of regionCode and population."""
-    return aggregates.encoded_size_profile(city_records(spark, folder), {"regionCode": 4, "population": 8})
+    return aggregates.encoded_size_profile(load_city_records(spark, folder), {"regionCode": 4, "population": 8})
 
 
 # ---- upper case: built-in, SQL-registered and user Python function ---------------
@@ -115,7 +115,7 @@ UPPER_FIRST_FIELD_SQL = (
 
 def upper_first_field(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct full city name with its full Unicode upper case."""
-    names = city_records(spark, folder).select("cityFullName").distinct()
+    names = load_city_records(spark, folder).select("cityFullName").distinct()
     return names.select("cityFullName", upper("cityFullName").alias("upper"))
 
 
@@ -128,7 +128,7 @@ UDF_SCALAR_SQL = (
 def udf_scalar(spark: SparkSession, folder: str) -> DataFrame:
     """A user Python function registered once and called from a dataflow and from SQL."""
     fn = udfs.register_python_upper(spark, "user_upper")
-    names = city_records(spark, folder).select("cityFullName").distinct()
+    names = load_city_records(spark, folder).select("cityFullName").distinct()
     view = f"city_names_upper_{abs(hash(folder)) % 10**8}"
     names.select("cityFullName", fn("cityFullName").alias("via_dataflow")).createOrReplaceTempView(view)
     return spark.sql(f"SELECT cityFullName, via_dataflow, user_upper(cityFullName) AS via_sql FROM {view}")
@@ -140,7 +140,7 @@ UDAF_ALGEBRAIC_SQL = "SELECT countryCode, count(*) AS n FROM city_records GROUP
 def udaf_algebraic(spark: SparkSession, folder: str) -> DataFrame:
     """Row count per code by a three-step user aggregate with per-task partials."""
     return udfs.algebraic_aggregate(
-        city_records(spark, folder),
+        load_city_records(spark, folder),
         "countryCode",
         "population",
         initial=udfs.count_initial,
@@ -158,7 +158,7 @@ UDAF_ACCUMULATOR_SQL = LONG_MAX_SQL
 def udaf_accumulator(spark: SparkSession, folder: str) -> DataFrame:
     """Largest population per code by a user aggregate fed in chunks."""
     return udfs.chunked_aggregate(
-        city_records(spark, folder),
+        load_city_records(spark, folder),
         "countryCode",
         "population",
         start=udfs.max_start,
@@ -183,7 +183,7 @@ def udaf_sql(spark: SparkSession, folder: str) -> DataFrame:
     """
     udfs.register_bigint_max(spark, "bigint_max")
     view = f"city_records_{abs(hash(folder)) % 10**8}"
-    city_records(spark, folder).createOrReplaceTempView(view)
+    load_city_records(spark, folder).createOrReplaceTempView(view)
     return spark.sql(
         f"""
         SELECT countryCode, bigint_max(part_max) AS max_region
@@ -202,12 +202,12 @@ def udaf_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 def secondary_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Records laid out by code, population descending (NULLs last), with ``pos``."""
-    return layout.secondary_sort(city_records(spark, folder), "countryCode", "population")
+    return layout.secondary_sort(load_city_records(spark, folder), "countryCode", "population")
 
 
 def key_sorted_output(spark: SparkSession, folder: str, n_files: int = 3) -> DataFrame:
     """Population totals written to ``n_files`` hash-spread files, each sorted by code."""
-    totals = avro.population_total(city_records(spark, folder))
+    totals = avro.population_total(load_city_records(spark, folder))
     laid = layout.hash_sorted_parts(totals, "countryCode", n_files).checkpoint(eager=True)
     out = new_run_dir(spark, "key-sorted")
     laid.select(sinks.kv_line("countryCode", "population").alias("value")).write.mode("errorifexists").text(out)
@@ -222,7 +222,7 @@ KV_TEXT_SINK_SQL = (
 def kv_text_sink(spark: SparkSession, folder: str) -> DataFrame:
     """countryCode TAB population, one part file per task, read back as lines."""
     out = new_run_dir(spark, "kv-text")
-    sinks.write_kv_text(city_records(spark, folder), "countryCode", "population", out)
+    sinks.write_kv_text(load_city_records(spark, folder), "countryCode", "population", out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
@@ -234,7 +234,7 @@ AVRO_SCAN_SQL = "SELECT countryCode, cityName, population, 'avro' AS source FROM
 def avro_scan(spark: SparkSession, folder: str) -> DataFrame:
     """City records through Avro, read with a narrower reader schema plus a default field."""
     out = new_run_dir(spark, "city-avro")
-    avro.write_avro(city_records(spark, folder), out, avro.CITY_SCHEMA)
+    avro.write_avro(load_city_records(spark, folder), out, avro.CITY_SCHEMA)
     reader = avro.with_default_field(avro.CITY_SCHEMA, ["countryCode", "cityName", "population"], "source", "avro")
     return avro.read_avro(spark, out, reader)
 
@@ -248,7 +248,7 @@ AVRO_POPULATION_TOTAL_SQL = (
 def avro_population_total(spark: SparkSession, folder: str) -> DataFrame:
     """Total non-NULL population per code from Avro, written in code order to one file."""
     run = new_run_dir(spark, "avro-total")
-    avro.write_avro(city_records(spark, folder), f"{run}/avro", avro.CITY_SCHEMA)
+    avro.write_avro(load_city_records(spark, folder), f"{run}/avro", avro.CITY_SCHEMA)
     totals = avro.population_total(avro.read_avro(spark, f"{run}/avro", avro.CITY_SCHEMA))
     sinks.write_sorted_single_file(totals, "countryCode", "population", f"{run}/totals")
     back = sinks.read_kv_text(spark, f"{run}/totals", "string", "bigint")
@@ -260,7 +260,7 @@ def country_csv_to_avro(spark: SparkSession, folder: str) -> DataFrame:
 
     Kept and rejected lines are counted in the pass that writes the Avro.
     """
-    lines = country_lines(spark, folder)
+    lines = load_country_lines(spark, folder)
     obs = Observation("country_csv_to_avro")
     widths = lines.withColumn("_n", F.size(fn.split_drop_trailing("line"))).observe(
         obs, F.count_if(F.col("_n") == 2).alias("kept"), F.count_if(F.col("_n") != 2).alias("rejected")
@@ -281,7 +281,7 @@ CITY_CSV_TO_AVRO_SQL = (
 def _city_avro(spark: SparkSession, folder: str, out: str) -> dict:
     """Typed city lines to Avro under the drop policy; counts from the same pass."""
     obs = Observation("city_csv_to_avro")
-    classified = records.classify_cities(city_lines(spark, folder)).observe(
+    classified = records.classify_cities(load_city_lines(spark, folder)).observe(
         obs,
         F.count_if(F.col("reason").isNull()).alias("kept"),
         F.count_if(F.col("reason") == "width").alias("dropped"),

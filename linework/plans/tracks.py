@@ -10,7 +10,7 @@ from linework.plans.tables import report, table
 from linework.session import new_run_dir
 
 
-def track_lines(spark: SparkSession, folder: str) -> DataFrame:
+def load_track_lines(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "track_lines").select("seq", "file", "line")
 
 
@@ -22,7 +22,7 @@ TSV_WIDTH_FILTER_SQL = f"SELECT seq, file, line FROM track_lines WHERE len({_FIE
 
 def tsv_width_filter(spark: SparkSession, folder: str, min_width: int = 52) -> DataFrame:
     """Track lines with at least ``min_width`` tab-separated fields, unchanged."""
-    return records.tsv_width_filter(track_lines(spark, folder), min_width=min_width)
+    return records.tsv_width_filter(load_track_lines(spark, folder), min_width=min_width)
 
 
 TSV_FIELD_EXTRACT_SQL = (
@@ -33,7 +33,7 @@ TSV_FIELD_EXTRACT_SQL = (
 
 def tsv_field_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Artist id (INT or NULL) and artist name of wide track lines."""
-    wide = records.tsv_fields(records.tsv_width_filter(track_lines(spark, folder)))
+    wide = records.tsv_fields(records.tsv_width_filter(load_track_lines(spark, folder)))
     return wide.select("seq", "file", "artist_id", "artist_name")
 
 
@@ -45,7 +45,7 @@ TSV_BAD_ID_QUARANTINE_SQL = (
 
 def tsv_bad_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Wide track lines with a non-integer artist id, written to a quarantine folder."""
-    bad = records.tsv_bad_ids(track_lines(spark, folder)).select("seq", "file", "artist_field", "line")
+    bad = records.tsv_bad_ids(load_track_lines(spark, folder)).select("seq", "file", "artist_field", "line")
     out = new_run_dir(spark, "track-quarantine")
     bad.write.mode("errorifexists").parquet(out)
     back = spark.read.parquet(out)
@@ -65,7 +65,7 @@ def artist_track_counts(spark: SparkSession, folder: str) -> DataFrame:
     Distinct names are counted as a second aggregate over (id, name)
     pairs, so a hot artist id costs one partial row per name per task.
     """
-    kept = records.wide_tracks(track_lines(spark, folder), on_error="drop")
+    kept = records.wide_tracks(load_track_lines(spark, folder), on_error="drop")
     per_name = kept.groupBy("artist_id", "artist_name").agg(F.count(F.lit(1)).alias("_n"))
     return per_name.groupBy("artist_id").agg(
         F.sum("_n").alias("tracks"), F.count(F.lit(1)).alias("n_names")

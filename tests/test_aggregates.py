@@ -120,3 +120,19 @@ def test_key_runs_cover_every_row_once():
     got = {k: sorted(rows.column("v").to_pylist()) for k, rows in udfs.key_runs(t, "k")}
     assert got == {"a": [3, 6], "b": [1, 4], "c": [7], None: [2, 5]}
     assert list(udfs.key_runs(t.slice(0, 0), "k")) == []
+
+
+def test_keyed_max_empty_groups(spark, bags):
+    keys = spark.createDataFrame([("a",), ("c",), ("e",)], "k string")
+    got = {r["k"]: r["m"] for r in aggregates.keyed_max(keys, bags, "k", "v", "m").collect()}
+    assert got == {"a": 1, "c": None, "e": None}
+    got = {r["k"]: r["m"] for r in aggregates.keyed_max(keys, bags, "k", "v", "m", -(2**63)).collect()}
+    assert got == {"a": 1, "c": None, "e": -(2**63)}
+
+
+def test_command_line_lists_jobs():
+    from linework.__main__ import jobs
+
+    names = jobs()
+    assert "country_population_by_name" in names and "directory_growth_by_day" in names
+    assert "load_city_lines" not in names and "table" not in names
