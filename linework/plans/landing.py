@@ -42,6 +42,7 @@ def late_landing_files(spark: SparkSession, folder: str) -> DataFrame:
         .select("file", "landed_at")
         .distinct()
         .withColumn("name_date", F.to_date(F.nullif(F.regexp_extract("file", NAME_DATE_PATTERN, 1), F.lit(""))))
+        .checkpoint(eager=True)  # one row per file, read twice below
     )
     per_date = files.where(F.col("name_date").isNotNull()).groupBy("name_date").agg(
         F.min("landed_at").alias("_first")

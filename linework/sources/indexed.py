@@ -46,6 +46,7 @@ def with_positions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     )
     earlier = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_file.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    bases = bases.checkpoint(eager=True)  # one row per file, computed once
     ranked = rows.join(checked_broadcast(bases), "_file")
     return ranked.withColumn("pos", F.col("_base") + F.col("_row")).drop("_file", "_row", "_base")
 
@@ -59,7 +60,7 @@ def lookup(spark: SparkSession, path: str, probes: DataFrame, keys: Sequence[str
     """
     keys = list(keys)
     table = spark.read.parquet(path)
-    distinct_probes = probes.select(*keys).distinct()
+    distinct_probes = probes.select(*keys).distinct().checkpoint(eager=True)
     n = distinct_probes.count()
     if n <= PUSHDOWN_PROBE_LIMIT:
         for k in keys:

@@ -14,8 +14,9 @@ Byte offsets and line numbers are exact however files are split:
    still carries its CRs and the exact bytes it consumed.  An Arrow
    batch function runs the in-split offsets over the rows, which a read
    task delivers in file order, and cuts rows at any other CR.
-3. The per-split bases are joined back; the join copies them to every
-   task when their count is within bounds.
+3. The per-split bases (checkpointed: one small row per split) are
+   joined back; the join copies them to every task when their count is
+   within bounds.
 
 No step shuffles the text itself.
 """
@@ -228,6 +229,9 @@ def read_positioned_lines(
         F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_base_off"),
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_base_no"),
     )
+    # One row per split: saved once, so sizing it for the broadcast does
+    # not scan the text again.
+    bases = bases.checkpoint(eager=True)
     positions = scan().mapInArrow(_in_split_positions, _POS_SCHEMA)
     joined = positions.join(checked_broadcast(bases), ["_uri", "_block"])
     return joined.select(
