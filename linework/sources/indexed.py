@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linework.operators.joins import checked_broadcast
 
@@ -51,6 +52,39 @@ def with_positions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     return ranked.withColumn("pos", F.col("_base") + F.col("_row")).drop("_file", "_row", "_base")
 
 
+def map_file_key(table: DataFrame, keys: Sequence[str]):
+    """One text key whose byte order equals the order of the key columns.
+
+    Text columns are used as they are and non-negative integer columns
+    zero-padded to 20 digits; parts are joined with a NUL byte, which
+    sorts below every other character.
+    """
+    parts = []
+    for k in keys:
+        kind = table.schema[k].dataType
+        if isinstance(kind, T.StringType):
+            parts.append(F.col(k))
+        elif isinstance(kind, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+            parts.append(F.lpad(F.col(k).cast("string"), 20, "0"))
+        else:
+            raise TypeError(f"key column {k} must be text or integer, not {kind.simpleString()}")
+    return F.concat_ws("\u0000", *parts)
+
+
+def export_map_files(table: DataFrame, keys: Sequence[str], value: str, out: str, n_files: int | None = None) -> None:
+    """Export a key-sorted table as Hadoop MapFiles (sorted data plus index), one per range.
+
+    The key is ``map_file_key`` of the key columns as Text and ``value``
+    the Text value; integer key columns must not be negative.
+    """
+    from linework.sources.seqfile import MAP_FILE_FORMAT, write_pairs
+
+    keys = list(keys)
+    pairs = table.select(map_file_key(table, keys).alias("_k"), F.col(value).cast("string").alias("_v"))
+    laid = pairs.repartitionByRange(n_files, "_k") if n_files else pairs.repartitionByRange("_k")
+    write_pairs(table.sparkSession, laid.sortWithinPartitions("_k"), out, "_k", "_v", MAP_FILE_FORMAT)
+
+
 def lookup(spark: SparkSession, path: str, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the key-sorted table at ``path`` matching any probe; each row once.
 

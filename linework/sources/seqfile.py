@@ -39,8 +39,24 @@ def _encoder(jvm, spark_type: str):
     ]()
 
 
-def write_pairs(spark: SparkSession, df: DataFrame, out: str, key: str = "key", value: str = "value") -> None:
-    """Save (key, value) as SequenceFiles under ``out``, one file per partition."""
+SEQUENCE_FILE_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+MAP_FILE_FORMAT = "org.apache.hadoop.mapreduce.lib.output.MapFileOutputFormat"
+
+
+def write_pairs(
+    spark: SparkSession,
+    df: DataFrame,
+    out: str,
+    key: str = "key",
+    value: str = "value",
+    output_format: str = SEQUENCE_FILE_FORMAT,
+) -> None:
+    """Save (key, value) as SequenceFiles under ``out``, one file per partition.
+
+    With ``MAP_FILE_FORMAT`` each partition becomes a MapFile (a sorted
+    SequenceFile plus its key index); its keys must then be sorted within
+    the partition.
+    """
     sc = spark.sparkContext
     jvm = sc._jvm
     kt = df.schema[key].dataType.simpleString()
@@ -60,7 +76,7 @@ def write_pairs(spark: SparkSession, df: DataFrame, out: str, key: str = "key",
         out,
         cls(_WRITABLES[kt]),
         cls(_WRITABLES[vt]),
-        cls("org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"),
+        cls(output_format),
         conf,
     )
 
@@ -93,7 +109,8 @@ def read_pairs(spark: SparkSession, path: str, with_file: bool = True) -> DataFr
     while it.hasNext():
         st = it.next()
         name = st.getPath().getName()
-        if not name.startswith(("_", ".")) and st.getLen() > 0:
+        # A MapFile folder is read through its data file; its index has other types.
+        if not name.startswith(("_", ".")) and name != "index" and st.getLen() > 0:
             first = st.getPath().toString()
             break
     if first is None:

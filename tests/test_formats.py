@@ -66,3 +66,16 @@ def test_kv_sink_fails_on_existing_folder(spark, workdir):
         sinks.write_kv_text(df, "k", "v", out)
     back = sinks.read_kv_text(spark, out, "string", "bigint").orderBy("key").collect()
     assert [tuple(r) for r in back] == [("a", 1), ("b", None)]
+
+
+def test_map_file_export_has_index_and_sorted_data(spark, workdir):
+    rows = [(p, k, f"{p}:{k}") for p in ("b", "a", "ab") for k in (0, 2, 10)]
+    df = spark.createDataFrame(rows, "path string, key bigint, value string")
+    out = os.path.join(workdir, "mapfiles")
+    indexed.export_map_files(df, ["path", "key"], "value", out, n_files=2)
+    parts = sorted(d for d in os.listdir(out) if d.startswith("part-"))
+    assert parts and all(sorted(os.listdir(os.path.join(out, d))) == [".data.crc", ".index.crc", "data", "index"] for d in parts)
+    back = seqfile.read_pairs(spark, out, with_file=True).where("file LIKE '%/data'").collect()
+    keys = [r["key"] for r in sorted(back, key=lambda r: (r["file"], r["key"]))]
+    assert [k.split("\x00")[0] for k in keys] == ["a"] * 3 + ["ab"] * 3 + ["b"] * 3
+    assert [k.split("\x00")[1] for k in keys][:3] == ["00000000000000000000", "00000000000000000002", "00000000000000000010"]
