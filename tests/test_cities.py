@@ -167,3 +167,13 @@ def test_tagged_union_and_csv_load(spark):
 def test_landed_lines_drop_crlf_half(spark):
     df = records.landed_lines(lines_df(spark, ["a,b\r", "c\rd", ""]))
     assert [r["line"] for r in df.orderBy("seq").collect()] == ["a,b", "c", "d", ""]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_results_do_not_depend_on_partitioning(spark, parts):
+    countries = lines_df(spark, COUNTRIES).repartition(parts)
+    cities = lines_df(spark, CITIES * 5).repartition(parts)
+    by_name = _as_dict(joins.population_by_name(countries, cities), "country", "population")
+    assert by_name == {"Alphaland": 1755, "Betaland": 210, "Twinland": 90, "zz": 45}
+    by_code = {r["countryCode"]: r["population"] for r in joins.population_by_code(countries, cities).collect()}
+    assert by_code == {"aa": 1755, "bb": 210, "cc": 35, "cd": 55, "ee": 0, "nn": 0}

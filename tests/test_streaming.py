@@ -69,3 +69,20 @@ def test_sink_format_is_the_callers(spark, workdir):
     write_bytes(f"{watch}/d/c.csv", WAVE_1)
     P.start_append(P.valid_cities(P.landed_text(spark, watch)), out, ckpt, fmt="json").awaitTermination()
     assert sorted(r["countryCode"] for r in spark.read.json(out).collect()) == ["aa", "aa"]
+
+
+def test_last_running_total_equals_stream_and_batch_totals(spark, workdir):
+    import datetime as dt
+
+    lines = ["aa,a,A,1,100,1,1", "bb,b,B,1,7,1,1", "aa,c,C,1,-3,1,1", "aa,d,D,1,5,1,1,extra", "bb,e,E,1,x,1,1"]
+    watch, ckpt, out = f"{workdir}/land", f"{workdir}/ck", f"{workdir}/out"
+    rows = [("f1", i, line, dt.datetime(2026, 1, 1)) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, P_SCHEMA).write.parquet(watch)
+    P.start_append(P.running_totals(P.landed_records(spark, watch, P_SCHEMA)), out, ckpt).awaitTermination()
+    running = spark.read.parquet(out).collect()
+    last = {}
+    for r in sorted(running, key=lambda r: r["seq"]):
+        last[r["countryCode"]] = r["total"]
+    batch = {"aa": 102, "bb": 7}
+    assert last == batch
+    assert len(running) == 4
