@@ -160,8 +160,7 @@ def write_per_file(
     groups = df.select(group).distinct()
     numbered = groups.withColumn("_g", (F.row_number().over(Window.orderBy(group)) - 1).cast("int"))
     numbered = numbered.checkpoint(eager=True)
-    targets = [(r["_g"], r[group]) for r in numbered.collect()]
-    n = len(targets)
+    n = numbered.count()
     slots = _slots(spark, n)
     placed = numbered.join(slots, numbered["_g"] == slots["_p"]).select(group, "_g", "slot")
     laid = (
@@ -175,7 +174,10 @@ def write_per_file(
     jvm = spark.sparkContext._jvm
     df.unpersist()
     made: set[str] = set()
-    for number, name in targets:
+    # Stream the (number, group) table a partition at a time.
+    targets = numbered.repartition(max(1, n // 10_000)).toLocalIterator(prefetchPartitions=True)
+    for row in targets:
+        number, name = row["_g"], row[group]
         src = jvm.org.apache.hadoop.fs.Path(f"{staging}/part-r-{number:05d}")
         dst = jvm.org.apache.hadoop.fs.Path(f"{out}{name}{suffix}")
         parent = dst.getParent().toString()
