@@ -42,9 +42,10 @@ def with_positions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     rows = spark.read.parquet(path).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    per_file = rows.groupBy("_file").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*keys)).alias("_first")
-    )
+    # Files are sorted, so a file's first row holds its smallest key.
+    counts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    firsts = rows.where(F.col("_row") == 0).select("_file", F.struct(*keys).alias("_first"))
+    per_file = counts.join(firsts, "_file")
     earlier = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_file.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
     bases = bases.checkpoint(eager=True)  # one row per file, computed once
