@@ -99,11 +99,17 @@ def algebraic_aggregate(
                 names=[key, "_partial"],
             )
 
-    def combine(keys: tuple, table: pa.Table) -> pa.Table:
-        merged = merge(table.column("_partial").combine_chunks())
+    def combine(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Partials arrive in batches; each batch is merged on arrival, so a
+        # hot key holds one merged value per batch, never all its partials.
+        merged, key_field = [], None
+        for batch in batches:
+            key_field = batch.schema.field(key)
+            merged.append(merge(batch.column("_partial")))
+        total = merge(pa.array(merged, _arrow_type(partial_type)))
         k = keys[0].as_py() if isinstance(keys[0], pa.Scalar) else keys[0]
-        return pa.Table.from_arrays(
-            [pa.array([k], table.schema.field(key).type), pa.array([final(merged)], _arrow_type(result_type))],
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([k], key_field.type), pa.array([final(total)], _arrow_type(result_type))],
             names=[key, out],
         )
 
