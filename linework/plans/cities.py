@@ -59,7 +59,7 @@ def country_population_by_name(spark: SparkSession, folder: str, on_error: str =
     out = new_run_dir(spark, "population-by-name")
     sinks.write_kv_text(result, "country", "population", out, n_files=3, hash_by_key=True, sort_by_key=True)
     report("country_population_by_name", obs.get)
-    back = sinks.read_kv_text(spark, out, "string", "bigint")
+    back = sinks.read_kv_text(spark, out, "string", "bigint", split_at="last")
     return back.select(F.col("key").alias("country"), F.col("value").alias("population"))
 
 

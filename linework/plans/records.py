@@ -251,7 +251,7 @@ def avro_population_total(spark: SparkSession, folder: str) -> DataFrame:
     avro.write_avro(load_city_records(spark, folder), f"{run}/avro", avro.CITY_SCHEMA)
     totals = avro.population_total(avro.read_avro(spark, f"{run}/avro", avro.CITY_SCHEMA))
     sinks.write_sorted_single_file(totals, "countryCode", "population", f"{run}/totals")
-    back = sinks.read_kv_text(spark, f"{run}/totals", "string", "bigint")
+    back = sinks.read_kv_text(spark, f"{run}/totals", "string", "bigint", split_at="last")
     return back.select(F.col("key").alias("countryCode"), F.col("value").alias("population"))
 
 
@@ -310,5 +310,5 @@ def city_csv_avro_total(spark: SparkSession, folder: str) -> DataFrame:
     report("city_csv_avro_total", _city_avro(spark, folder, f"{run}/avro"))
     totals = avro.population_total(avro.read_avro(spark, f"{run}/avro", avro.CITY_SCHEMA))
     sinks.write_sorted_single_file(totals, "countryCode", "population", f"{run}/totals")
-    back = sinks.read_kv_text(spark, f"{run}/totals", "string", "bigint")
+    back = sinks.read_kv_text(spark, f"{run}/totals", "string", "bigint", split_at="last")
     return back.select(F.col("key").alias("countryCode"), F.col("value").alias("population"))

@@ -47,12 +47,22 @@ def write_sorted_single_file(df: DataFrame, key: str, value: str, out: str) -> N
     write_kv_text(df, key, value, out, n_files=1, sort_by_key=True)
 
 
-def read_kv_text(spark: SparkSession, path: str, key_type: str = "string", value_type: str = "string") -> DataFrame:
-    """Lines of ``key TAB value`` files split at the first tab and cast."""
-    parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(
-        _typed(F.get(parts, 0), key_type).alias("key"), _typed(F.get(parts, 1), value_type).alias("value")
-    )
+def read_kv_text(
+    spark: SparkSession, path: str, key_type: str = "string", value_type: str = "string", split_at: str = "first"
+) -> DataFrame:
+    """Lines of ``key TAB value`` files split at one tab and cast.
+
+    Split at the ``first`` tab when the key cannot hold a tab (a number)
+    and at the ``last`` tab when the value cannot (a number after a name).
+    """
+    line = F.col("value")
+    if split_at == "first":
+        key, value = F.substring_index(line, "\t", 1), F.regexp_extract(line, "(?s)^[^\t]*\t(.*)$", 1)
+    elif split_at == "last":
+        key, value = F.regexp_extract(line, "(?s)^(.*)\t[^\t]*$", 1), F.substring_index(line, "\t", -1)
+    else:
+        raise ValueError(f"split_at must be 'first' or 'last', got {split_at!r}")
+    return spark.read.text(path).select(_typed(key, key_type).alias("key"), _typed(value, value_type).alias("value"))
 
 
 def _typed(text, spark_type: str):

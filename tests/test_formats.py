@@ -79,3 +79,16 @@ def test_map_file_export_has_index_and_sorted_data(spark, workdir):
     keys = [r["key"] for r in sorted(back, key=lambda r: (r["file"], r["key"]))]
     assert [k.split("\x00")[0] for k in keys] == ["a"] * 3 + ["ab"] * 3 + ["b"] * 3
     assert [k.split("\x00")[1] for k in keys][:3] == ["00000000000000000000", "00000000000000000002", "00000000000000000010"]
+
+
+def test_kv_read_back_splits_at_the_numeric_side(spark, workdir):
+    df = spark.createDataFrame([("a\tb", 5), ("c\u2028d", 7)], "k string, v bigint")
+    out = os.path.join(workdir, "kv-tabs")
+    sinks.write_kv_text(df, "k", "v", out)
+    got = sorted(tuple(r) for r in sinks.read_kv_text(spark, out, "string", "bigint", split_at="last").collect())
+    assert got == [("a\tb", 5), ("c\u2028d", 7)]
+    pairs = spark.createDataFrame([(1, "x\ty"), (2, "")], "k bigint, v string")
+    out2 = os.path.join(workdir, "kv-first")
+    sinks.write_kv_text(pairs, "k", "v", out2)
+    got = sorted(tuple(r) for r in sinks.read_kv_text(spark, out2, "bigint", "string").collect())
+    assert got == [(1, "x\ty"), (2, "")]
