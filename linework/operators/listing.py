@@ -35,7 +35,7 @@ def latest_entries(listing: DataFrame) -> DataFrame:
 
 def directory_of(path: str = "path") -> Column:
     """The path up to, not including, its last ``/``."""
-    return F.regexp_extract(F.col(path), r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(F.col(path), r"(?s)^(.*)/[^/]*$", 1)
 
 
 def visible_files(entries: DataFrame) -> DataFrame:

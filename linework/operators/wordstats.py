@@ -47,7 +47,7 @@ def observe_buckets(counted: DataFrame, observation: Observation, overlap_zero:
 
 def buckets_by_directory(counted: DataFrame, path: str = "path") -> DataFrame:
     """Bucket counts per directory (the path up to its last ``/``)."""
-    directory = F.regexp_extract(F.col(path), r"^(.*)/[^/]*$", 1)
+    directory = F.regexp_extract(F.col(path), r"(?s)^(.*)/[^/]*$", 1)
     return counted.groupBy(directory.alias("directory")).agg(*bucket_columns(F.col("n_words")))
 
 
