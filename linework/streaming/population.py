@@ -144,6 +144,7 @@ def start_append(
     fmt: str = "parquet",
     available_now: bool = True,
     name: str | None = None,
+    state_partitions: int | None = None,
     **options: str,
 ) -> StreamingQuery:
     """Append ``stream`` to the caller's sink (a format plus options), exactly once per micro-batch.
@@ -152,6 +153,9 @@ def start_append(
     append sinks (for example a message bus) take their usual options.
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running and picks up new files as they arrive.
+    ``state_partitions`` sets the number of state-store partitions of a new
+    query (a restarted query keeps the number in its checkpoint); the
+    session setting is changed only while the query starts.
     """
     writer = stream.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
     for key, value in options.items():
@@ -160,7 +164,15 @@ def start_append(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(out) if out is not None else writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(out) if out is not None else writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def latest_totals(changes: DataFrame) -> DataFrame:
