@@ -28,6 +28,16 @@ def jobs() -> dict:
     return found
 
 
+def _session():
+    """The configured session (for example under spark-submit), else a local one."""
+    from pyspark import SparkConf
+    from pyspark.sql import SparkSession
+
+    if SparkConf().contains("spark.master"):
+        return SparkSession.builder.appName("linework").getOrCreate()
+    return local_session()
+
+
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m linework", description=__doc__)
@@ -36,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
-    spark = local_session()
+    spark = _session()
     result = available[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
