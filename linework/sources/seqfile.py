@@ -138,6 +138,29 @@ def read_pairs(spark: SparkSession, path: str, with_file: bool = True) -> DataFr
     return pairs.select(F.input_file_name().alias("file"), "key", "value")
 
 
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+
+
+def dense_numbers(df: DataFrame, out: str) -> DataFrame:
+    """``df`` with ``out`` = 0, 1, 2, ... (INT), computed without a single-task sort.
+
+    Row ids are pinned by a checkpoint; the rows per partition (one small
+    row per partition) are prefix-summed and each row's index within its
+    partition is added.
+    """
+    pinned = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    parts = pinned.withColumns(
+        {"_part": F.shiftright("_rid", _ROW_BITS), "_idx": F.col("_rid").bitwiseAND((1 << _ROW_BITS) - 1)}
+    )
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    numbered = parts.join(checked_broadcast(bases), "_part")
+    return numbered.withColumn(out, (F.col("_base") + F.col("_idx")).cast("int")).drop(
+        "_rid", "_part", "_idx", "_base"
+    ).checkpoint(eager=True)
+
+
 def _slots(spark: SparkSession, n: int) -> DataFrame:
     """For each partition p < n, a long whose hash sends it to partition p."""
     cand = spark.range(0, max(n, 1) * 64).select(
@@ -157,9 +180,7 @@ def write_per_file(
     file.  Returns the (group, file number) table.
     """
     df = df.persist()
-    groups = df.select(group).distinct()
-    numbered = groups.withColumn("_g", (F.row_number().over(Window.orderBy(group)) - 1).cast("int"))
-    numbered = numbered.checkpoint(eager=True)
+    numbered = dense_numbers(df.select(group).distinct(), "_g")
     n = numbered.count()
     slots = _slots(spark, n)
     placed = numbered.join(slots, numbered["_g"] == slots["_p"]).select(group, "_g", "slot")

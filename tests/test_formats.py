@@ -92,3 +92,9 @@ def test_kv_read_back_splits_at_the_numeric_side(spark, workdir):
     sinks.write_kv_text(pairs, "k", "v", out2)
     got = sorted(tuple(r) for r in sinks.read_kv_text(spark, out2, "bigint", "string").collect())
     assert got == [(1, "x\ty"), (2, "")]
+
+
+def test_dense_numbers_cover_zero_to_n(spark):
+    df = spark.range(0, 1000, 1, 7).selectExpr("cast(id * 3 as string) AS g")
+    got = sorted(r["n"] for r in seqfile.dense_numbers(df, "n").collect())
+    assert got == list(range(1000))
