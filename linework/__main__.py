@@ -1,6 +1,7 @@
 """Run a ready-made job over a folder of Parquet tables.
 
     python -m linework <job> <tables-folder> [--out PATH] [--show N]
+    python -m linework --list
 
 Without ``--out`` the first rows are printed; with it the result is
 written as Parquet to PATH (which must not exist).
@@ -38,8 +39,25 @@ def _session():
     return local_session()
 
 
+def describe(available: dict) -> str:
+    """One line per job: its name and the first line of its docstring."""
+    width = max(len(n) for n in available)
+    lines = []
+    for name in sorted(available):
+        doc = (available[name].__doc__ or "").strip().splitlines()
+        lines.append(f"{name:<{width}}  {doc[0] if doc else ''}")
+    return "\n".join(lines)
+
+
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print(describe(available))
+        return
     parser = argparse.ArgumentParser(prog="python -m linework", description=__doc__)
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("folder", help="folder holding <table>.parquet inputs")

@@ -136,3 +136,11 @@ def test_command_line_lists_jobs():
     names = jobs()
     assert "country_population_by_name" in names and "directory_growth_by_day" in names
     assert "load_city_lines" not in names and "table" not in names
+
+
+def test_command_line_describes_every_job():
+    from linework.__main__ import describe, jobs
+
+    listing = describe(jobs()).splitlines()
+    assert len(listing) == len(jobs())
+    assert all(len(line.split(None, 1)) == 2 for line in listing)
