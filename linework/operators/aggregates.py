@@ -78,9 +78,11 @@ def varint_size(c: Column) -> Column:
     zero bytes.
     """
     mag = F.when(c < 0, F.bitwise_not(c)).otherwise(c)
-    return F.when(c.between(-112, 127), F.lit(1)).otherwise(
-        1 + F.floor((F.length(F.hex(mag)) + 1) / 2).cast("int")
-    )
+    # Bytes of a non-negative value: one, plus one per 8-bit threshold it reaches.
+    value_bytes = F.lit(1)
+    for k in range(1, 8):
+        value_bytes = value_bytes + (mag >= F.lit(1 << (8 * k))).cast("int")
+    return F.when(c.between(-112, 127), F.lit(1)).otherwise(1 + value_bytes)
 
 
 def encoded_size_profile(df: DataFrame, columns: dict[str, int]) -> DataFrame:

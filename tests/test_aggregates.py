@@ -144,3 +144,24 @@ def test_command_line_describes_every_job():
     listing = describe(jobs()).splitlines()
     assert len(listing) == len(jobs())
     assert all(len(line.split(None, 1)) == 2 for line in listing)
+
+
+def _varint_bytes(v: int) -> int:
+    if -112 <= v <= 127:
+        return 1
+    mag = ~v if v < 0 else v
+    return 1 + (mag.bit_length() + 7) // 8
+
+
+def test_varint_size_matches_bit_lengths(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.integers(min_value=-(2**63), max_value=2**63 - 1), min_size=1, max_size=50))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "v bigint")
+        got = [r[0] for r in df.select(aggregates.varint_size(F.col("v"))).collect()]
+        assert got == [_varint_bytes(v) for v in values]
+
+    check()
