@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality_crf
+from linework.llm import ann, exact_dedup, line_dedup, mixing, near_dedup, packing, quality_crf, warc
+from linework.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -71,3 +72,43 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of all with the same content."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    found = ann.nearest_vectors(_table(spark, folder, "embeddings"), F.col("id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def _page_number(record_id: str) -> Column:
+    return F.regexp_extract(record_id, r"(-?\d+)$", 1).cast("long")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its archive record tells it, after writing all pages as web archives.
+
+    Of pages with equal content the first is stored, the others refer to it.
+    """
+    warc.register(spark)
+    pages = _table(spark, folder, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    digest = F.sha2("payload", 256)
+    first = pages.groupBy(digest.alias("digest")).agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    again = pages.join(first.where("n > 1"), digest == F.col("digest"), "left")
+    revisit = F.col("first") != F.col("page_id")
+    path = new_run_dir(spark, "archives")
+    again.select(
+        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        F.concat(F.lit("urn:page:"), F.col("page_id").cast("string")).alias("record_id"),
+        F.col("url").alias("target_uri"),
+        F.when(revisit, F.concat(F.lit("urn:page:"), F.col("first").cast("string"))).alias("refers_to"),
+        "payload",
+    ).write.format("warc").mode("append").save(path)
+    records = spark.read.format("warc").load(path)
+    records = records.where(F.col("record_type").isin("response", "revisit"))
+    return records.select(
+        _page_number("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), F.col("payload_bytes")).alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        _page_number("refers_to").alias("refers_to"),
+    )

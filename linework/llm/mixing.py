@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from linework.operators.joins import checked_broadcast
 from linework.session import new_run_dir
@@ -73,7 +74,7 @@ def source_rates(
     return sizes.select("source", "n_docs", (share * float(total_docs or 0) / F.col("n_docs")).alias("rate"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _copies(rate: pd.Series, bits: pd.Series) -> pd.Series:
     u = (bits.to_numpy().astype(np.uint64) >> np.uint64(11)).astype(float) / float(1 << 53)
     return pd.Series(poisson_counts(rate.to_numpy(), u))
