@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import ann, exact_dedup, line_dedup, mixing, near_dedup, packing, quality_crf, warc
+from linework.llm import ann, exact_dedup, line_dedup, mixing, near_dedup, packing, quality_crf, repeats, warc
 from linework.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -112,3 +112,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         _page_number("refers_to").alias("refers_to"),
     )
+
+
+def passages_seen_before(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier document already holds, and what is left of it."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept")

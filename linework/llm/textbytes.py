@@ -57,12 +57,11 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-class WordHasher:
-    """Words (runs without ASCII white space) of a byte array and their 64-bit hashes.
+class SpanHasher:
+    """64-bit hashes of any spans of a byte array in constant time each.
 
-    A prefix sum of byte codes times powers of an odd base gives any
-    span's polynomial in constant time; multiplying by the inverse power
-    removes its position.
+    A prefix sum of byte codes times powers of an odd base gives a span's
+    polynomial; multiplying by the inverse power removes its position.
     """
 
     def __init__(self) -> None:
@@ -72,14 +71,27 @@ class WordHasher:
         self.up = powers(_BASE, n)
         self.down = powers(pow(_BASE, -1, 1 << 64), n)
 
+    def sums(self, data: np.ndarray) -> np.ndarray:
+        n = len(data)
+        if n > len(self.up):
+            self._grow(n)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * self.up[:n], out=sums[1:])
+        return sums
+
+    def spans(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((sums[end] - sums[start]) * self.down[start])
+
+
+class WordHasher(SpanHasher):
+    """Words (runs without ASCII white space) of a byte array and their hashes."""
+
     def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, row, hash) of every word."""
         n = len(data)
         if n == 0:
             none = np.zeros(0, np.int64)
             return none, none, none, np.zeros(0, np.uint64)
-        if n > len(self.up):
-            self._grow(n)
         inside = ~_WHITE[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -88,8 +100,6 @@ class WordHasher:
         ends = inside
         ends[:-1] &= ~inside[1:] | begins[1:]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * self.up[:n], out=sums[1:])
-        hashes = mix((sums[end] - sums[start]) * self.down[start])
+        hashes = self.spans(self.sums(data), start, end)
         row = np.searchsorted(offsets, start, side="right") - 1
         return start, end, row, hashes
