@@ -33,6 +33,7 @@ from linework.session import new_run_dir
 WIDTH = 50
 GRAM = 16
 BUCKET_BYTES = 64 << 20  # text behind one bucket; its names take about as much memory
+LEAST_BUCKETS = 64
 _CHUNK = 4 << 20
 
 
@@ -240,7 +241,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     )
     known = rows.where("id IS NOT NULL")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES + 1)
+    buckets = max(LEAST_BUCKETS, total // BUCKET_BYTES + 1)
 
     named = known.mapInArrow(
         lambda b: _named(b, width, buckets),
