@@ -7,16 +7,25 @@ edges, nodes or components on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linework.session import new_run_dir
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    path = new_run_dir(df.sparkSession, "edges")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+# Tables of up to so many rows are worked on in one task, which spares them every shuffle.
+SMALL_ROWS = 200_000
+
+
+def saved(df: DataFrame, name: str, *measures: Column, gather: bool = False) -> tuple[DataFrame, dict]:
+    """``df`` written and read back, with its row count ``n`` and other measures taken while writing.
+
+    ``gather`` puts a small table into one partition.
+    """
+    path, seen = new_run_dir(df.sparkSession, name), Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n"), *measures).write.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    return (back.coalesce(1) if gather and seen.get["n"] <= SMALL_ROWS else back), seen.get
 
 
 def _around_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -44,11 +53,10 @@ def components(edges: DataFrame) -> DataFrame:
     A component is named by its smallest node.  Self-loops, repeated edges
     and edges with a null end are ignored.
     """
-    edges = _saved(edges.select("u", "v").where("u != v").distinct())
-    seen = None
+    checksum = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("checksum")
+    edges, seen = saved(edges.select("u", "v").where("u != v").distinct(), "edges", checksum, gather=True)
     while True:
-        edges = _saved(_around_smallest(_around_smallest(edges, True), False))
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        edges, now = saved(_around_smallest(_around_smallest(edges, True), False), "edges", checksum, gather=True)
         if now == seen:
             break
         seen = now
