@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linework.operators.joins import checked_broadcast
 
 
 def grouped_sum(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:
@@ -113,5 +112,5 @@ def encoded_size_profile(df: DataFrame, columns: dict[str, int]) -> DataFrame:
 
 
 def keyed_counts(keys: DataFrame, items: DataFrame, key: str, out: str) -> DataFrame:
-    """``bag_count`` with the key list copied to every task when small."""
-    return bag_count(checked_broadcast(keys.select(key)), items, key, out)
+    """``bag_count`` for the keys of a table that may have further columns."""
+    return bag_count(keys.select(key), items, key, out)

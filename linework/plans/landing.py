@@ -41,7 +41,7 @@ def late_landing_files(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "city_lines")
         .select("file", "landed_at")
         .distinct()
-        .withColumn("name_date", F.to_date(F.nullif(F.regexp_extract("file", NAME_DATE_PATTERN, 1), F.lit(""))))
+        .withColumn("name_date", F.nullif(F.regexp_extract("file", NAME_DATE_PATTERN, 1), F.lit("")).try_cast("date"))
         .checkpoint(eager=True)  # one row per file, read twice below
     )
     per_date = files.where(F.col("name_date").isNotNull()).groupBy("name_date").agg(

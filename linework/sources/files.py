@@ -20,15 +20,11 @@ from linework.sources.sinks import kv_line
 
 
 def write_offset_lines(df: DataFrame, out: str, value: str = "line", n_files: int | None = None) -> None:
-    """``offset TAB value`` lines to a new folder, optionally in ``n_files`` files.
+    """``offset TAB value`` lines to a new folder, in at most ``n_files`` files when given.
 
-    With ``n_files`` the rows are range-partitioned on (path, offset): output
-    files are of even size even when one input file is far larger than the
-    rest, and each file's lines stay contiguous and in order.
+    Read splits are packed together as they are, so no line is shuffled.
     """
-    frame = df
-    if n_files is not None:
-        frame = df.repartitionByRange(n_files, "path", "offset").sortWithinPartitions("path", "offset")
+    frame = df if n_files is None else df.coalesce(n_files)
     frame.select(kv_line("offset", value).alias("value")).write.mode("errorifexists").text(out)
 
 
@@ -49,14 +45,13 @@ def compact_small_files(
     """Pack the text files under ``root`` into fewer ``offset TAB line`` files.
 
     The number of output files is the input size divided by
-    ``target_bytes`` (at least one); lines keep their file order, and a
-    large input file may be spread over several output files.  Returns
-    the written (path, offset, line) rows, checkpointed so they are
-    computed once.
+    ``target_bytes`` (at least one).  Whole read splits go to one output
+    file, each with its lines in order; a large input file may be spread
+    over several.  Returns the (path, offset, line) rows that were written.
     """
     n_out = max(1, math.ceil(total_bytes(spark, root) / target_bytes))
     with L.split_size(spark, split_bytes):
-        rows = L.read_positioned_lines(spark, root).select("path", "offset", "line").checkpoint(eager=True)
+        rows = L.read_positioned_lines(spark, root).select("path", "offset", "line")
     write_offset_lines(rows, out, n_files=n_out)
     return rows
 
@@ -74,7 +69,6 @@ def filtered_copy(
     Writes ``offset TAB line`` and returns the written (path, offset, line).
     """
     rows = L.read_positioned_lines(spark, root, path_regex, min_size).select("path", "offset", "line")
-    rows = rows.checkpoint(eager=True)
     write_offset_lines(rows, out)
     return rows
 

@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 
 from linework.operators.joins import checked_broadcast
 
-# Largest probe list turned into pushed-down IN filters.
-PUSHDOWN_PROBE_LIMIT = 10_000
+# Each file's first and last key, beside the table under a name that readers skip.
+RANGES = "_key_ranges"
+# So many values of a key can be tested one by one against a row group's statistics.
+LISTED_VALUES = 10
 
 
 def build(df: DataFrame, keys: Sequence[str], out: str, n_files: int | None = None) -> DataFrame:
@@ -33,6 +35,10 @@ def build(df: DataFrame, keys: Sequence[str], out: str, n_files: int | None = No
     spark = df.sparkSession
     laid = df.repartitionByRange(n_files, *keys) if n_files else df.repartitionByRange(*keys)
     laid.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(out)
+    key = F.struct(*keys)
+    written = spark.read.parquet(out).select(F.col("_metadata.file_name").alias("file"), key.alias("key"))
+    ranges = written.groupBy("file").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    ranges.write.parquet(f"{out}/{RANGES}")
     return with_positions(spark, out, keys)
 
 
@@ -89,17 +95,18 @@ def export_map_files(table: DataFrame, keys: Sequence[str], value: str, out: str
 def lookup(spark: SparkSession, path: str, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the key-sorted table at ``path`` matching any probe; each row once.
 
-    A probe list of bounded size becomes IN filters on each key column,
-    pushed into the Parquet scan so files and row groups whose key range
-    holds no probe are skipped; the exact match is a semi join.
+    The probes are held against each file's key range first, and only
+    files that can hold one of them are opened, however many probes there
+    are.  What reaches the driver is the names of those files.
     """
     keys = list(keys)
-    table = spark.read.parquet(path)
-    distinct_probes = probes.select(*keys).distinct().checkpoint(eager=True)
-    n = distinct_probes.count()
-    if n <= PUSHDOWN_PROBE_LIMIT:
-        for k in keys:
-            values = [r[0] for r in distinct_probes.select(k).distinct().collect()]
+    wanted = probes.select(*keys).distinct().checkpoint(eager=True)
+    ranges = spark.read.parquet(f"{path}/{RANGES}")
+    hit = ranges.join(wanted.select(F.struct(*keys).alias("key")), F.col("key").between(F.col("first"), F.col("last")), "left_semi")
+    files = [r["file"] for r in hit.select("file").collect()]
+    table = spark.read.parquet(path).where(F.col("_metadata.file_name").isin(files))
+    for k in keys:
+        values = [r[0] for r in wanted.select(k).distinct().limit(LISTED_VALUES + 1).collect()]
+        if len(values) <= LISTED_VALUES:
             table = table.where(F.col(k).isin(values))
-        distinct_probes = F.broadcast(distinct_probes)
-    return table.join(distinct_probes, keys, "left_semi")
+    return table.join(wanted, keys, "left_semi")

@@ -14,6 +14,7 @@ Byte offsets and line numbers are exact however files are split:
    still carries its CRs and the exact bytes it consumed.  An Arrow
    batch function runs the in-split offsets over the rows, which a read
    task delivers in file order, and cuts rows at any other CR.
+   Both passes read the same splits, which are fixed when the frame is made.
 3. The per-split bases (checkpointed: one small row per split) are
    joined back; the join copies them to every task when their count is
    within bounds.
@@ -196,6 +197,19 @@ def _in_split_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
+def _planned_once(df: DataFrame) -> DataFrame:
+    """``df`` with its read splits fixed now.
+
+    Spark cuts files into splits anew for each action, by settings and by
+    the number of executors at that time.  Passes over this frame share
+    one set of splits, whatever changes between them.
+    """
+    spark = df.sparkSession
+    rows = df._jdf.queryExecution().toRdd()
+    rows.getNumPartitions()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, df._jdf.schema(), False), spark)
+
+
 def read_positioned_lines(
     spark: SparkSession, root: str, path_regex: str | None = None, min_size: int | None = None
 ) -> DataFrame:
@@ -207,18 +221,18 @@ def read_positioned_lines(
     rp = qualified_root(spark, root)
     cond = file_selection(path_regex, min_size, rp)
 
-    def scan() -> DataFrame:
-        df = _reader(spark, root, "\n")
-        if cond is not None:
-            df = df.where(cond)
-        return df.select(
+    df = _reader(spark, root, "\n")
+    if cond is not None:
+        df = df.where(cond)
+    scan = _planned_once(
+        df.select(
             F.col("_metadata.file_path").alias("_uri"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("value"),
         )
-
+    )
     body = F.regexp_replace("value", "\r\\z", "")
-    per_split = scan().groupBy("_uri", "_block").agg(
+    per_split = scan.groupBy("_uri", "_block").agg(
         F.sum(F.octet_length("value") + 1).alias("_bytes"),
         F.sum(F.size(F.split(body, "\r", -1))).alias("_lines"),
     )
@@ -232,7 +246,7 @@ def read_positioned_lines(
     # One row per split: saved once, so sizing it for the broadcast does
     # not scan the text again.
     bases = bases.checkpoint(eager=True)
-    positions = scan().mapInArrow(_in_split_positions, _POS_SCHEMA)
+    positions = scan.mapInArrow(_in_split_positions, _POS_SCHEMA)
     joined = positions.join(checked_broadcast(bases), ["_uri", "_block"])
     return joined.select(
         _relative_from(F.col("_uri"), rp).alias("path"),

@@ -36,6 +36,10 @@ from linework.session import hadoop_fs
 from linework.sources.lines import decoded_path
 from linework.streaming.rules import stream_fields, valid_stream_line
 
+# Spark skips files much older than the newest one it has seen (a week by
+# default).  Late deliveries count here, so no file is ever too old.
+ANY_AGE = "36500d"
+
 STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType()), T.StructField("version", T.LongType())])
 CHANGE_SCHEMA = T.StructType(
     [
@@ -59,7 +63,7 @@ def landed_text(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 
     Lines end at LF, CR or CRLF; files are picked up once, oldest first.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(folder)
@@ -71,7 +75,7 @@ def landed_records(
     spark: SparkSession, folder: str, schema: T.StructType | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream of line records (for example file, seq, line, landed_at) from Parquet landing files."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -90,10 +94,24 @@ def _with_population(valid: DataFrame, line: str = "city") -> DataFrame:
     return valid.withColumn("population", parse_long(field(stream_fields(F.col(line)), 4)))
 
 
+def _in_range(total: int, code: str) -> int:
+    """``total``, or an error when it no longer fits 64 bits."""
+    if not -(1 << 63) <= total < 1 << 63:
+        raise OverflowError(f"the population total of {code!r} exceeds 64 bits")
+    return total
+
+
+def _exact_sum(values: pd.Series) -> int:
+    """A sum of 64-bit integers that can't wrap: both halves are summed on their own."""
+    v = values.astype("int64")
+    return (int((v // (1 << 32)).sum()) << 32) + int((v % (1 << 32)).sum())
+
+
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     total, version = state.get if state.exists else (0, 0)
     for pdf in batches:
-        total += int(pdf["population"].sum())
+        total += _exact_sum(pdf["population"])
+    total = _in_range(total, key[0])
     version += 1
     state.update((total, version))
     yield pd.DataFrame({"countryCode": [key[0]], "population": [total], "version": [version]})
@@ -111,7 +129,9 @@ def _running(order: tuple[str, ...]):
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total, version = state.get if state.exists else (0, 0)
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(list(order), kind="stable")
-        running = pdf["population"].astype("int64").cumsum() + total
+        running = pdf["population"].astype(object).cumsum() + total  # Python integers, which don't wrap
+        _in_range(running.min(), key[0])
+        _in_range(running.max(), key[0])
         total = int(running.iloc[-1])
         state.update((total, version + 1))
         yield pd.DataFrame(

@@ -141,3 +141,14 @@ def test_offsets_carry_across_arrow_batches(spark, tree):
             assert got == expected
     finally:
         spark.conf.set(key, old)
+
+
+def test_no_line_is_lost_when_splits_change_after_the_frame_is_made(spark, workdir):
+    write_bytes(f"{workdir}/in/a.txt", b"".join(b"line %d\r\n" % i for i in range(20_000)))
+    write_bytes(f"{workdir}/in/b.txt", b"x\ry\n" * 5_000)
+    with lines.split_size(spark, 40_000, 1):
+        df = lines.read_positioned_lines(spark, f"{workdir}/in")
+    with lines.split_size(spark, 7_001, 1):
+        got = df.collect()
+    assert len(got) == 30_000
+    assert {r["line_no"] for r in got if r["path"] == "/a.txt"} == set(range(20_000))

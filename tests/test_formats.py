@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
+
 from linework.sources import avro, indexed, seqfile, sinks
+from tests.conftest import scan_metric
 
 
 def test_avro_round_trip_with_reader_schema(spark, workdir):
@@ -98,3 +101,19 @@ def test_dense_numbers_cover_zero_to_n(spark):
     df = spark.range(0, 1000, 1, 7).selectExpr("cast(id * 3 as string) AS g")
     got = sorted(r["n"] for r in seqfile.dense_numbers(df, "n").collect())
     assert got == list(range(1000))
+
+
+def test_lookup_opens_only_files_that_can_hold_a_probe(spark, workdir):
+    out = os.path.join(workdir, "ranges")
+    rows = spark.range(0, 60_000).select((F.col("id") % 7).cast("string").alias("value"), F.col("id").alias("key"))
+    indexed.build(rows, ["key"], out, n_files=12)
+    ends = spark.createDataFrame([(k,) for k in (0, 1, 2, 3, 4, 5, 6, 7, 59_995, 59_996, 59_997, 59_998, 59_999)], "key bigint")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the scans hide inside finished stages
+    try:
+        for probes, n in ((ends, 13), (spark.range(100, 12_100).withColumnRenamed("id", "key"), 12_000)):
+            found = indexed.lookup(spark, out, probes, ["key"])
+            assert len(found.collect()) == n
+            assert 0 < scan_metric(spark, found)[0] <= 5
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -43,7 +43,7 @@ def test_text_lines_are_not_shuffled(spark, tmp_path):
     write_bytes(f"{root}/a.txt", b"one\ntwo\r\nthree")
     plan = plan_of(lines.read_positioned_lines(spark, root))
     assert "MapInArrow" in plan
-    path = _between(plan, "MapInArrow", "FileScan text")
+    path = _between(plan, "MapInArrow", "Scan ExistingRDD")
     assert not any("Exchange" in r for r in path)
 
 

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
+
+import pandas as pd
+import pytest
 
 from linework.streaming import population as P
 from tests.conftest import write_bytes
@@ -86,3 +90,21 @@ def test_last_running_total_equals_stream_and_batch_totals(spark, workdir):
     batch = {"aa": 102, "bb": 7}
     assert last == batch
     assert len(running) == 4
+
+
+def test_a_file_older_than_the_newest_by_days_is_still_read(spark, workdir):
+    for name, age in (("new", 0), ("old", 10)):
+        path = f"{workdir}/in/{name}.csv"
+        write_bytes(path, f"{name}\n".encode())
+        os.utime(path, (time.time() - age * 86_400,) * 2)
+    stream = P.landed_text(spark, f"{workdir}/in", max_files_per_trigger=1)
+    P.start_append(stream, f"{workdir}/out", f"{workdir}/ckpt").awaitTermination()
+    assert {r["city"] for r in spark.read.parquet(f"{workdir}/out").collect()} == {"new", "old"}
+
+
+def test_totals_beyond_64_bits_are_an_error():
+    huge = pd.DataFrame({"population": [1 << 62] * 3})
+    assert P._exact_sum(huge["population"]) == 3 << 62
+    assert P._exact_sum(pd.Series([-5, 3, -(1 << 62)])) == -2 - (1 << 62)
+    with pytest.raises(OverflowError):
+        P._in_range(3 << 62, "aa")
