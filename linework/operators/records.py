@@ -14,7 +14,7 @@ jobs that land city and country files:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linework.functions import (
@@ -212,12 +212,22 @@ def tsv_fields(df: DataFrame, line: str = "line", id_index: int = 2, name_index:
 
 
 def wide_tracks(
-    df: DataFrame, line: str = "line", min_width: int = 52, on_error: str = "fail"
+    df: DataFrame,
+    line: str = "line",
+    min_width: int = 52,
+    on_error: str = "fail",
+    observation: Observation | None = None,
 ) -> DataFrame:
-    """Wide lines with an integer artist id; a non-integer id is a rejected line."""
+    """Wide lines with an integer artist id; a non-integer id is a rejected line.
+
+    ``observation`` receives the numbers of ``kept`` and ``rejected`` lines.
+    """
     fields = tsv_fields(df, line)
     wide = tsv_width(line) >= min_width
     has_id = F.col("artist_id").isNotNull()
+    if observation is not None:
+        counts = F.count_if(wide & has_id).alias("kept"), F.count_if(wide & ~has_id).alias("rejected")
+        fields = fields.observe(observation, *counts)
     return keep_where(fields, wide & has_id, wide & ~has_id, on_error, F.col(line))
 
 

@@ -46,13 +46,17 @@ GROUP BY 1
 """
 
 
-def country_population_by_name(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+def country_population_by_name(
+    spark: SparkSession, folder: str, on_error: str = "fail", observation: Observation | None = None
+) -> DataFrame:
     """Total city population per country name (lookup copied to every task).
 
     Writes ``country TAB population`` to three files hashed by country and
-    sorted within each file, then returns the written rows.
+    sorted within each file, then returns the written rows.  A rejected
+    line stops the job under ``fail``; ``observation`` receives the counts
+    of lines used and left out.
     """
-    obs = Observation("population_by_name")
+    obs = observation or Observation("population_by_name")
     result = joins.population_by_name(
         load_country_lines(spark, folder), load_city_lines(spark, folder), on_error, observation=obs
     )
@@ -89,13 +93,17 @@ def _population_by_code(spark: SparkSession, folder: str, on_error: str = "drop"
     )
 
 
-def country_population_by_code(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+def country_population_by_code(
+    spark: SparkSession, folder: str, on_error: str = "fail", observation: Observation | None = None
+) -> DataFrame:
     """Population per listed country code with its name; 0 without cities.
 
     Writes ``country TAB population`` in code order to one file and
-    returns the (checkpointed) rows behind it.
+    returns the (checkpointed) rows behind it.  A rejected line stops the
+    job under ``fail``; ``observation`` receives the counts of lines used
+    and left out.
     """
-    obs = Observation("population_by_code")
+    obs = observation or Observation("population_by_code")
     result = _population_by_code(spark, folder, on_error, obs).checkpoint(eager=True)
     out = new_run_dir(spark, "population-by-code")
     ordered = result.orderBy("countryCode").coalesce(1)
@@ -280,7 +288,7 @@ PARSE_CITY_SQL = (
 )
 
 
-def parse_city(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+def parse_city(spark: SparkSession, folder: str, on_error: str = "fail") -> DataFrame:
     """Typed city rows of seven-field lines, with seq and file."""
     return records.parse_city(load_city_lines(spark, folder, "seq", "file"), keep=("seq", "file"), on_error=on_error)
 
@@ -290,8 +298,8 @@ CITY_PARSE_QUARANTINE_SQL = (
 )
 
 
-def city_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected city lines with their reason.
+def city_parse_quarantine(spark: SparkSession, folder: str, observation: Observation | None = None) -> DataFrame:
+    """Rejected city lines with their reason; ``observation`` receives their number for each reason.
 
     Accepted rows are written as Avro with the city schema and rejected
     rows (with reasons) to a separate quarantine folder.  The lines are
@@ -302,7 +310,7 @@ def city_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     classified = records.classify_cities(load_city_lines(spark, folder, "seq", "file"), keep=("seq", "file")).persist()
     run = new_run_dir(spark, "city-quarantine")
     avro.write_avro(classified.where(F.col("reason").isNull()), f"{run}/accepted", avro.CITY_SCHEMA)
-    obs = Observation("city_parse_quarantine")
+    obs = observation or Observation("city_parse_quarantine")
     rejected = classified.where(F.col("reason").isNotNull()).select(
         "seq", "file", F.col("_line").alias("line"), "reason"
     )

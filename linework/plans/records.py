@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linework import functions as fn
 from linework.functions import upper
 from linework.operators import aggregates, joins, layout, records, udfs
+from linework.operators.policy import keep_where
 from linework.plans.cities import CITY_COLUMNS_SQL, load_city_lines, load_country_lines
 from linework.plans.tables import report, table
 from linework.session import new_run_dir
@@ -255,13 +256,14 @@ def avro_population_total(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(F.col("key").alias("countryCode"), F.col("value").alias("population"))
 
 
-def country_csv_to_avro(spark: SparkSession, folder: str) -> DataFrame:
+def country_csv_to_avro(spark: SparkSession, folder: str, observation: Observation | None = None) -> DataFrame:
     """Country lines of exactly two fields written as uncompressed Avro.
 
-    Kept and rejected lines are counted in the pass that writes the Avro.
+    ``observation`` receives the numbers of ``kept`` and ``rejected`` lines,
+    counted in the pass that writes the Avro.
     """
     lines = load_country_lines(spark, folder)
-    obs = Observation("country_csv_to_avro")
+    obs = observation or Observation("country_csv_to_avro")
     widths = lines.withColumn("_n", F.size(fn.split_drop_trailing("line"))).observe(
         obs, F.count_if(F.col("_n") == 2).alias("kept"), F.count_if(F.col("_n") != 2).alias("rejected")
     )
@@ -278,23 +280,33 @@ CITY_CSV_TO_AVRO_SQL = (
 )
 
 
-def _city_avro(spark: SparkSession, folder: str, out: str) -> dict:
-    """Typed city lines to Avro under the drop policy; counts from the same pass."""
-    obs = Observation("city_csv_to_avro")
+def _city_avro(spark: SparkSession, folder: str, out: str, on_error: str, observation: Observation | None) -> dict:
+    """Typed city lines to Avro; counts from the same pass."""
+    obs = observation or Observation("city_csv_to_avro")
     classified = records.classify_cities(load_city_lines(spark, folder)).observe(
         obs,
         F.count_if(F.col("reason").isNull()).alias("kept"),
         F.count_if(F.col("reason") == "width").alias("dropped"),
         F.count_if(F.col("reason") == "integer").alias("rejected"),
     )
-    avro.write_avro(classified.where(F.col("reason").isNull()), out, avro.CITY_SCHEMA)
+    reason = F.col("reason")
+    kept = keep_where(classified, reason.isNull(), reason == "integer", on_error, F.col("_line"))
+    avro.write_avro(kept, out, avro.CITY_SCHEMA)
     return obs.get
 
 
-def city_csv_to_avro(spark: SparkSession, folder: str) -> DataFrame:
-    """City lines typed into Avro city records (drop policy), read back."""
+def city_csv_to_avro(
+    spark: SparkSession, folder: str, on_error: str = "fail", observation: Observation | None = None
+) -> DataFrame:
+    """City lines typed into Avro city records, read back.
+
+    Lines of another width are dropped.  A non-integer number in an integer
+    column stops the job under ``fail`` and is skipped under ``drop``.
+    ``observation`` receives the numbers of ``kept``, ``dropped`` and
+    ``rejected`` lines.
+    """
     out = new_run_dir(spark, "city-csv-avro")
-    report("city_csv_to_avro", _city_avro(spark, folder, out))
+    report("city_csv_to_avro", _city_avro(spark, folder, out, on_error, observation))
     return avro.read_avro(spark, out, avro.CITY_SCHEMA)
 
 
@@ -304,10 +316,12 @@ CITY_CSV_AVRO_TOTAL_SQL = (
 )
 
 
-def city_csv_avro_total(spark: SparkSession, folder: str) -> DataFrame:
-    """City lines to Avro, then total non-NULL population per code from that Avro."""
+def city_csv_avro_total(
+    spark: SparkSession, folder: str, on_error: str = "fail", observation: Observation | None = None
+) -> DataFrame:
+    """City lines to Avro as in ``city_csv_to_avro``, then total non-NULL population per code from that Avro."""
     run = new_run_dir(spark, "city-avro-total")
-    report("city_csv_avro_total", _city_avro(spark, folder, f"{run}/avro"))
+    report("city_csv_avro_total", _city_avro(spark, folder, f"{run}/avro", on_error, observation))
     totals = avro.population_total(avro.read_avro(spark, f"{run}/avro", avro.CITY_SCHEMA))
     sinks.write_sorted_single_file(totals, "countryCode", "population", f"{run}/totals")
     back = sinks.read_kv_text(spark, f"{run}/totals", "string", "bigint", split_at="last")

@@ -101,16 +101,18 @@ def _in_range(total: int, code: str) -> int:
     return total
 
 
-def _exact_sum(values: pd.Series) -> int:
-    """A sum of 64-bit integers that can't wrap: both halves are summed on their own."""
-    v = values.astype("int64")
-    return (int((v // (1 << 32)).sum()) << 32) + int((v % (1 << 32)).sum())
+def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch's sum per code, as sums of upper and lower halves, which can't wrap."""
+    for pdf in batches:
+        v = pdf["population"].astype("int64")
+        halves = pd.DataFrame({"countryCode": pdf["countryCode"], "high": v // (1 << 32), "low": v % (1 << 32)})
+        yield halves.groupby("countryCode", as_index=False, dropna=False).sum()
 
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     total, version = state.get if state.exists else (0, 0)
     for pdf in batches:
-        total += _exact_sum(pdf["population"])
+        total += (int(pdf["high"].sum()) << 32) + int(pdf["low"].sum())
     total = _in_range(total, key[0])
     version += 1
     state.update((total, version))
@@ -118,9 +120,14 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def population_changes(valid: DataFrame, line: str = "city") -> DataFrame:
-    """After each micro-batch, (countryCode, population, version) of every changed code."""
+    """After each micro-batch, (countryCode, population, version) of every changed code.
+
+    Lines are summed per code before the shuffle, so a code holding most of
+    them sends one row per Arrow batch to its state.
+    """
     rows = _with_population(valid, line).select("countryCode", "population")
-    return rows.groupBy("countryCode").applyInPandasWithState(
+    sums = rows.mapInPandas(_partial_sums, "countryCode string, high bigint, low bigint")
+    return sums.groupBy("countryCode").applyInPandasWithState(
         _changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Observation
 
 from linework.operators import wordstats
+from linework.plans import textfiles
 from linework.sources import files, lines
 from tests.conftest import scan_metric, write_bytes
 
@@ -152,3 +153,14 @@ def test_no_line_is_lost_when_splits_change_after_the_frame_is_made(spark, workd
         got = df.collect()
     assert len(got) == 30_000
     assert {r["line_no"] for r in got if r["path"] == "/a.txt"} == set(range(20_000))
+
+
+def test_wide_track_lines_follow_the_policy(spark, workdir):
+    good, bad = (["t", "s", artist, *["x"] * 49] for artist in ("7", "AR7"))
+    write_bytes(f"{workdir}/tracks/a.tsv", "\n".join(["short", "\t".join(good), "\t".join(bad)]).encode())
+    with pytest.raises(Exception, match="rejected record"):
+        textfiles.wide_track_lines(spark, f"{workdir}/tracks")
+    seen = Observation()
+    rows = textfiles.wide_track_lines(spark, f"{workdir}/tracks", on_error="drop", observation=seen).collect()
+    assert [(r["file"], r["offset"], r["artist_id"]) for r in rows] == [("a.tsv", 6, 7)]
+    assert seen.get == {"kept": 1, "rejected": 1}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
+from pyspark.sql import Observation
 
 from linework.plans import cities, landing, listing, records, texts, tracks
 from tests.oracle import assert_same, duck
@@ -73,7 +75,27 @@ def tables(request, data_dir):
 @pytest.mark.parametrize("job, sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_sql(spark, tables, job, sql):
     folder, con = tables
-    assert_same(job(spark, folder), con, sql)
+    # The tables hold lines that the default policy stops at.
+    options = {"on_error": "drop"} if "on_error" in inspect.signature(job).parameters else {}
+    assert_same(job(spark, folder, **options), con, sql)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [cities.country_population_by_name, cities.country_population_by_code, records.city_csv_to_avro, records.city_csv_avro_total],
+    ids=lambda j: j.__name__,
+)
+def test_a_rejected_line_stops_the_job_or_is_counted(spark, workdir, job):
+    lines = ["aa,x,X,1,5,1,1", "aa,x,X,1,1.5,1,1"]
+    spark.createDataFrame([(1, "aa,Aland")], "seq bigint, line string").write.parquet(f"{workdir}/country_lines.parquet")
+    cities_ = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "seq bigint, line string")
+    cities_.write.parquet(f"{workdir}/city_lines.parquet")
+    with pytest.raises(Exception, match="rejected record"):
+        job(spark, workdir).collect()
+    seen = Observation()
+    kept = job(spark, workdir, on_error="drop", observation=seen).collect()
+    assert [r["population"] for r in kept] == [5]
+    assert seen.get["rejected"] == 1
 
 
 def test_secondary_sort_layout(spark, tables):

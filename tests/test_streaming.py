@@ -103,8 +103,9 @@ def test_a_file_older_than_the_newest_by_days_is_still_read(spark, workdir):
 
 
 def test_totals_beyond_64_bits_are_an_error():
-    huge = pd.DataFrame({"population": [1 << 62] * 3})
-    assert P._exact_sum(huge["population"]) == 3 << 62
-    assert P._exact_sum(pd.Series([-5, 3, -(1 << 62)])) == -2 - (1 << 62)
+    rows = pd.DataFrame({"countryCode": ["aa", "aa", "bb", "bb", "aa"], "population": [1 << 62, 1 << 62, -5, -(1 << 62), 1 << 62]})
+    (sums,) = P._partial_sums(iter([rows]))
+    totals = {r.countryCode: (r.high << 32) + r.low for r in sums.astype(object).itertuples()}
+    assert totals == {"aa": 3 << 62, "bb": -5 - (1 << 62)}
     with pytest.raises(OverflowError):
         P._in_range(3 << 62, "aa")
