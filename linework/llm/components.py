@@ -15,6 +15,13 @@ from linework.session import new_run_dir
 
 # Tables of up to so many rows are worked on in one task, which spares them every shuffle.
 SMALL_ROWS = 200_000
+# Rows of a few numbers that are worth a task and a file of their own.
+TASK_ROWS = 1 << 16
+
+
+def sized(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in no more partitions than up to ``rows`` narrow rows are worth; never in more than it has."""
+    return df.coalesce(max(1, -(-rows // TASK_ROWS)))
 
 
 def saved(df: DataFrame, name: str, *measures: Column, gather: bool = False) -> tuple[DataFrame, dict]:
@@ -28,14 +35,21 @@ def saved(df: DataFrame, name: str, *measures: Column, gather: bool = False) ->
     return (back.coalesce(1) if gather and seen.get["n"] <= SMALL_ROWS else back), seen.get
 
 
+def _each(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """(u, v): one row for every row of ``df`` and pair of its columns."""
+    ends = F.array(*[F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in pairs])
+    return df.select(F.explode(ends).alias("e")).select("e.*")
+
+
 def _around_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """One star step: neighbours of ``u`` are linked to the smallest among them and ``u``.
 
     With ``larger_only`` the neighbours above ``u`` move, otherwise ``u``
     and its neighbours below it do.
     """
+    # Rows are turned by explode, not by union, which would break up a table held in one partition.
     if larger_only:
-        near = edges.union(edges.select("v", "u"))
+        near = _each(edges, ("u", "v"), ("v", "u"))
     else:
         near = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     smallest = near.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -43,7 +57,7 @@ def _around_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     if larger_only:
         moved = moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
-        moved = moved.select(F.col("v").alias("u"), F.col("m").alias("v")).union(smallest.select("u", "m"))
+        moved = _each(moved, ("v", "m"), ("u", "m"))
     return moved.where("u != v").distinct()
 
 
@@ -60,5 +74,4 @@ def components(edges: DataFrame) -> DataFrame:
         if now == seen:
             break
         seen = now
-    centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(centres)
+    return _each(edges, ("u", "v"), ("v", "v")).distinct().toDF("node", "component")
