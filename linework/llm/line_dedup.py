@@ -3,7 +3,8 @@
 A menu, a banner or a licence note stands on a large share of one site's
 pages, while a sentence of real text does not.  Per site, the number of
 pages holding a line is divided by the site's number of pages; lines over
-a given ratio go from every page of that site.
+a given ratio go from every page of that site.  Pages with the same text
+count as one, or a text that was copied often would lose all its lines.
 """
 
 from __future__ import annotations
@@ -28,16 +29,18 @@ def boilerplate_lines(
 ) -> DataFrame:
     """(site, lines, n_pages): digests of the lines that each site repeats too often.
 
-    A line counts once per page.  It is boilerplate when it stands on at
+    Pages of a site with equal texts are one page here, and a line counts
+    once per page.  It is boilerplate when it stands on at
     least ``min_pages`` pages and on more than ``max_ratio`` of the site's
     pages.  Blank lines are never boilerplate.  Pages without a site form
     one site of their own.  A site can only have as many such lines as a
     page has on average, divided by ``max_ratio``.
     """
-    lines = F.array_distinct(F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
+    pages = docs.select(F.col(site).alias("site"), F.coalesce(F.col(text), F.lit("")).alias("text")).distinct()
+    lines = F.array_distinct(F.split("text", "\n"))
     # A null element stands for the page itself, so one pass counts pages and lines.
-    seen = docs.select(
-        F.col(site).alias("site"),
+    seen = pages.select(
+        "site",
         F.explode(F.concat(F.array(F.lit(None).cast("string")), lines)).alias("line"),
     ).where(F.col("line").isNull() | (F.trim("line") != ""))
     counts = seen.groupBy("site", _digest(F.col("line")).alias("line")).agg(F.count(F.lit(1)).alias("pages"))
