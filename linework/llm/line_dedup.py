@@ -25,7 +25,7 @@ def _digest(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05, min_pages: int = 3
+    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 3
 ) -> DataFrame:
     """(site, lines, n_pages): digests of the lines that each site repeats too often.
 
@@ -63,7 +63,7 @@ def drop_boilerplate(
     docs: DataFrame,
     site: str = "source",
     text: str = "text",
-    max_ratio: float = 0.05,
+    max_ratio: float = 0.01,
     min_pages: int = 3,
     removed: str | None = None,
 ) -> DataFrame:
