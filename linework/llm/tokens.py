@@ -19,7 +19,7 @@ def _byte_of_char() -> dict[str, int]:
 
 
 class TokenEncoder:
-    """Texts to token ids; strings of special tokens in a text are ordinary text."""
+    """Texts to token ids; a text is cut at the vocabulary's added tokens, which have ids of their own."""
 
     def __init__(self, vocabulary_json: str) -> None:
         file = json.loads(vocabulary_json)
@@ -28,13 +28,18 @@ class TokenEncoder:
         ids = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in file["model"]["merges"]]
         if ids != sorted(ids):
             raise ValueError("the vocabulary's ids do not follow its merges")
-        special = {t["content"] for t in file.get("added_tokens", [])}
+        added = file.get("added_tokens", [])
+        special = {t["content"]: t["id"] for t in added}
+        if any(t.get(k) for t in added for k in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        if any(a != b and b.startswith(a) for a in special for b in special):
+            raise ValueError("added tokens that begin with each other are not supported")
         of_char = _byte_of_char()
         ranks = {bytes(of_char[c] for c in t): i for t, i in vocabulary.items() if t not in special}
-        self.size = max(vocabulary.values()) + 1
+        self.size = max(*vocabulary.values(), *special.values()) + 1
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self._coder = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._coder = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of ``dtype``."""
-        return self._coder.encode_to_numpy(text, disallowed_special=()).astype(self.dtype).tobytes()
+        return self._coder.encode_to_numpy(text, allowed_special="all").astype(self.dtype).tobytes()
