@@ -1,7 +1,7 @@
 """Jobs of ``(spark, folder)`` that run each operator over a folder of tables.
 
 ``folder`` holds ``documents``, ``labels``, ``conversations``,
-``embeddings`` and ``pages`` as ``<name>.parquet``.
+``embeddings``, ``pages`` and ``benchmark`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import ann, exact_dedup, line_dedup, mixing, near_dedup, packing, quality_crf, repeats, warc
+from linework.llm import (
+    ann,
+    collocations,
+    exact_dedup,
+    lexical_search,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality_crf,
+    repeats,
+    toxicity,
+    warc,
+)
 from linework.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -117,3 +130,26 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def passages_seen_before(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document an earlier document already holds, and what is left of it."""
     return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document and whether it counts as toxic.
+
+    A quarter of the documents is held out from learning.
+    """
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(docs, labels.where(~held_out))
+    score = toxicity.toxicity_score(model)
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.MIN_SCORE).cast("int"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))

@@ -18,6 +18,11 @@ _WHITE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+TERM_BYTES = np.zeros(256, dtype=bool)  # ASCII letters and digits, and every byte of other characters
+TERM_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) for runs of rows of about ``limit`` bytes.
@@ -86,13 +91,15 @@ class SpanHasher:
 class WordHasher(SpanHasher):
     """Words (runs without ASCII white space) of a byte array and their hashes."""
 
-    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(start, end, row, hash) of every word."""
+    def words(
+        self, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(start, end, row, hash) of every word; ``inside`` marks the bytes of words where white space alone doesn't part them."""
         n = len(data)
         if n == 0:
             none = np.zeros(0, np.int64)
             return none, none, none, np.zeros(0, np.uint64)
-        inside = ~_WHITE[data]
+        inside = ~_WHITE[data] if inside is None else inside
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         row_starts = offsets[:-1][np.diff(offsets) > 0]
