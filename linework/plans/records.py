@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linework import functions as fn
 from linework.functions import upper
-from linework.operators import aggregates, joins, layout, records, udfs
+from linework.operators import aggregates, joins, layout, nearest, records, udfs
 from linework.operators.policy import keep_where
 from linework.plans.cities import CITY_COLUMNS_SQL, load_city_lines, load_country_lines
 from linework.plans.tables import report, table
@@ -326,3 +326,29 @@ def city_csv_avro_total(
     sinks.write_sorted_single_file(totals, "countryCode", "population", f"{run}/totals")
     back = sinks.read_kv_text(spark, f"{run}/totals", "string", "bigint", split_at="last")
     return back.select(F.col("key").alias("countryCode"), F.col("value").alias("population"))
+
+
+NEAREST_LARGE_CITY_SQL = """
+WITH r AS (
+  SELECT row_number() OVER () AS id, * FROM city_records
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT isnan(latitude) AND NOT isnan(longitude)
+), d AS (
+  SELECT r.id, r.countryCode, r.cityName, r.latitude, r.longitude, c.countryCode AS large_country, c.cityName AS large_city,
+         2 * 6371 * asin(least(1, sqrt(
+           pow(sin(radians(c.latitude::DOUBLE - r.latitude::DOUBLE) / 2), 2)
+           + cos(radians(r.latitude::DOUBLE)) * cos(radians(c.latitude::DOUBLE))
+           * pow(sin(radians(c.longitude::DOUBLE - r.longitude::DOUBLE) / 2), 2)))) AS distance_km
+  FROM r LEFT JOIN r c ON c.population >= 100000
+)
+SELECT * EXCLUDE (id, place) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance_km, large_country, large_city) AS place FROM d
+) WHERE place = 1
+"""
+
+
+def nearest_large_city(spark: SparkSession, folder: str, min_population: int = 100_000) -> DataFrame:
+    """Every city record on the map with the nearest large city and its great-circle distance."""
+    cities = load_city_records(spark, folder).select("countryCode", "cityName", "latitude", "longitude", "population")
+    large = cities.where(F.col("population") >= min_population)
+    names = {"countryCode": "large_country", "cityName": "large_city"}
+    return nearest.with_nearest(cities.drop("population"), large, names)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from linework.functions import token_count as tokens
 from linework.operators import wordstats
 from linework.plans.tables import table
+from linework.session import new_run_dir
+from linework.sources import wordindex
 
 TOKEN_COUNT_SQL = (
     "SELECT path, CAST(len(regexp_extract_all(content, '[^ \\t\\n\\r\\f]+')) AS BIGINT) AS n_tokens FROM text_files"
@@ -61,3 +63,18 @@ def chained_transforms(spark: SparkSession, folder: str, threshold: int = 0) ->
         table(spark, folder, "text_files"), split_into_lines, count_words, keep_wordy(threshold)
     )
     return out.select("path", "line_no", "n_words")
+
+
+WORD_FILE_INDEX_SQL = r"""
+WITH w AS (
+  SELECT path, unnest(regexp_extract_all(content, '[^ \t\n\r\f]+')) AS word
+  FROM text_files WHERE NOT regexp_matches(path, '(^|/)[_.]')
+)
+SELECT word, path, count(*) AS occurrences, count(*) OVER (PARTITION BY word) AS n_files FROM w GROUP BY word, path
+"""
+
+
+def word_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the word index over all text files that aren't hidden, and read it whole."""
+    texts = table(spark, folder, "text_files").where(~F.col("path").rlike("(^|/)[_.]"))
+    return wordindex.build(texts, new_run_dir(spark, "word-index"), "content")

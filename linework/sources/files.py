@@ -7,17 +7,21 @@ exist yet.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linework.session import hadoop_fs, new_run_dir
 from linework.sources import lines as L
 from linework.sources.sinks import kv_line
 
+MAX_LISTING_TASKS = 1_000
+LISTED_AT_ONCE = 10_000
+
 
 def write_offset_lines(df: DataFrame, out: str, value: str = "line", n_files: int | None = None) -> None:
     """``offset TAB value`` lines to a new folder, in at most ``n_files`` files when given.
@@ -73,40 +77,55 @@ def filtered_copy(
     return rows
 
 
-INVENTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("length", T.LongType(), False),
-        T.StructField("modification_time", T.TimestampType(), False),
-    ]
-)
+def _list_folders(root: str):
+    """A task function listing each folder of a batch: its files and its subfolders."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+
+        fs, _ = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                found = fs.get_file_info(pafs.FileSelector(folder))
+                for i in range(0, len(found), LISTED_AT_ONCE):
+                    some = found[i : i + LISTED_AT_ONCE]
+                    columns = [
+                        pa.array([f.path for f in some], pa.string()),
+                        pa.array([f.size or 0 for f in some], pa.int64()),
+                        pa.array([(f.mtime_ns or 0) // 1_000_000 for f in some], pa.int64()),
+                        pa.array([f.type == pafs.FileType.Directory for f in some], pa.bool_()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=["path", "length", "ms", "is_dir"])
+
+    return run
 
 
-def file_inventory(spark: SparkSession, root: str, batch: int = 50_000) -> DataFrame:
+def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """(path, length, modification_time) of every file under ``root``, recursively.
 
-    Hidden files are included and contents are never opened: this is a
-    listing of file-system metadata, made on the driver like any
-    file-system listing.  Listings larger than ``batch`` entries are
-    flushed batch by batch to a Parquet folder under the scratch root, so
-    driver memory stays bounded and the result is one flat scan.
+    Tasks list the folders, one depth after the other, so neither files nor
+    folders pass through the driver.  Hidden and empty files are included
+    and contents are never opened.  Times are whole milliseconds.  Listings
+    go through Arrow's file systems (local, HDFS, S3, GCS, Azure).
     """
-    fs, jroot = hadoop_fs(spark, root)
-    base = fs.makeQualified(jroot).toUri().getPath().rstrip("/")
-    it = fs.listFiles(jroot, True)
-    rows: list[tuple] = []
-    spill: str | None = None
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath().toUri().getPath()
-        when = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=dt.timezone.utc)
-        rows.append((p[len(base):], int(st.getLen()), when))
-        if len(rows) >= batch:
-            spill = spill or new_run_dir(spark, "inventory")
-            spark.createDataFrame(rows, INVENTORY_SCHEMA).write.mode("append").parquet(spill)
-            rows = []
-    if spill is None:
-        return spark.createDataFrame(rows, INVENTORY_SCHEMA)
-    if rows:
-        spark.createDataFrame(rows, INVENTORY_SCHEMA).write.mode("append").parquet(spill)
-    return spark.read.parquet(spill)
+    import pyarrow.fs as pafs
+
+    fs, jpath = hadoop_fs(spark, root)
+    uri = fs.makeQualified(jpath).toUri()
+    # Arrow takes local paths as they are, and knows S3 by one scheme only.
+    uri = uri.getPath() if uri.getScheme() == "file" else re.sub(r"^s3[an]:", "s3:", uri.toString())
+    base = pafs.FileSystem.from_uri(uri)[1].rstrip("/")
+    out = new_run_dir(spark, "inventory")
+    folders, depth = spark.createDataFrame([(base,)], "path string"), 0
+    while True:
+        listed = folders.mapInArrow(_list_folders(uri), "path string, length bigint, ms bigint, is_dir boolean")
+        listed.write.parquet(f"{out}/depth={depth}")
+        listed = spark.read.parquet(f"{out}/depth={depth}")
+        folders = listed.where("is_dir").select("path")
+        n = folders.count()
+        if not n:
+            break
+        folders, depth = folders.repartition(min(n, MAX_LISTING_TASKS)), depth + 1
+    files = spark.read.parquet(out).where("NOT is_dir")
+    path = F.substring("path", len(base) + 1, 1 << 30)
+    return files.select(path.alias("path"), "length", F.timestamp_millis("ms").alias("modification_time"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linework.operators.joins import checked_broadcast
+from linework.session import new_run_dir
 
 # Each file's first and last key, beside the table under a name that readers skip.
 RANGES = "_key_ranges"
@@ -92,18 +93,49 @@ def export_map_files(table: DataFrame, keys: Sequence[str], value: str, out: str
     write_pairs(table.sparkSession, laid.sortWithinPartitions("_k"), out, "_k", "_v", MAP_FILE_FORMAT)
 
 
+def _files_holding(ranges: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """(file) for every file whose key range holds a wanted key.
+
+    Keys and first keys of files are brought into one order.  A wanted key
+    can lie in the files that begin with it and in the last one that begins
+    before it, so one pass over neighbouring rows finds them all.
+    """
+    first, last = (F.struct(*[F.col(f"{end}.{k}").alias(k) for k in keys]) for end in ("first", "last"))
+    none = F.lit(None)
+    begins = ranges.select(first.alias("key"), F.struct("file", last.alias("last")).alias("range"))
+    asked = wanted.select(F.struct(*keys).alias("key"), none.cast(begins.schema["range"].dataType).alias("range"))
+    laid = begins.union(asked).repartitionByRange("key").withColumn("part", F.spark_partition_id())
+    path = new_run_dir(ranges.sparkSession, "key-order")
+    laid.write.parquet(path)
+    laid = ranges.sparkSession.read.parquet(path)
+    is_file = F.col("range").isNotNull()
+    before = Window.partitionBy("part").orderBy("key", is_file).rowsBetween(Window.unboundedPreceding, -1)
+    # What the parts before this one end with; there is one such row for each part.
+    ends = laid.groupBy("part").agg(F.max_by("range", F.when(is_file, F.col("key"))).alias("end"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("part", F.last("end", ignorenulls=True).over(earlier).alias("end"))
+    merged = laid.join(ends, "part").select(
+        "key",
+        "range",
+        F.coalesce(F.last("range", ignorenulls=True).over(before), F.col("end")).alias("begun"),
+        F.last(F.when(~is_file, F.col("key")), ignorenulls=True).over(before).alias("asked"),
+    )
+    found = F.when(is_file & (F.col("asked") == F.col("key")), F.col("range.file"))
+    found = F.coalesce(found, F.when(~is_file & (F.col("begun.last") >= F.col("key")), F.col("begun.file")))
+    return merged.select(found.alias("file")).where(F.col("file").isNotNull()).distinct()
+
+
 def lookup(spark: SparkSession, path: str, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the key-sorted table at ``path`` matching any probe; each row once.
 
-    The probes are held against each file's key range first, and only
+    ``keys`` may be just the first of the columns that the table is sorted
+    by.  The probes are merged with the files' key ranges first, and only
     files that can hold one of them are opened, however many probes there
     are.  What reaches the driver is the names of those files.
     """
     keys = list(keys)
     wanted = probes.select(*keys).distinct().checkpoint(eager=True)
-    ranges = spark.read.parquet(f"{path}/{RANGES}")
-    hit = ranges.join(wanted.select(F.struct(*keys).alias("key")), F.col("key").between(F.col("first"), F.col("last")), "left_semi")
-    files = [r["file"] for r in hit.select("file").collect()]
+    files = [r["file"] for r in _files_holding(spark.read.parquet(f"{path}/{RANGES}"), wanted, keys).collect()]
     table = spark.read.parquet(path).where(F.col("_metadata.file_name").isin(files))
     for k in keys:
         values = [r[0] for r in wanted.select(k).distinct().limit(LISTED_VALUES + 1).collect()]

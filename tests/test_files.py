@@ -7,6 +7,7 @@ import re
 
 import pytest
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from linework.operators import wordstats
 from linework.plans import textfiles
@@ -124,10 +125,21 @@ def test_inventory_lists_hidden_and_empty(spark, tree):
     assert got["/a.txt"] == len("é b\r\n\nc d e\rlast".encode())
 
 
-def test_inventory_spills_large_listings(spark, tree):
-    small = {tuple(r) for r in files.file_inventory(spark, tree).collect()}
-    spilled = {tuple(r) for r in files.file_inventory(spark, tree, batch=2).collect()}
-    assert small == spilled and len(small) == 7
+def test_inventory_of_deep_and_wide_folders(spark, workdir):
+    root = f"{workdir}/a b%20+é"
+    names = [f"{'/'.join('xyz'[:d])}/{'_.'[i % 2]}f{i} %20+.txt" for d in range(4) for i in range(7)]
+    for i, name in enumerate(names):
+        write_bytes(f"{root}/{name}", b"x" * i)
+    os.makedirs(f"{root}/x/empty/_deeper")
+    got = files.file_inventory(spark, root)
+    expected = {}
+    for folder, _, found in os.walk(root):
+        for f in found:
+            at = os.stat(f"{folder}/{f}")
+            expected[f"{folder}/{f}"[len(root):]] = (at.st_size, at.st_mtime_ns // 1_000_000)
+    rows = got.withColumn("ms", F.unix_millis("modification_time")).collect()
+    assert {r["path"]: (r["length"], r["ms"]) for r in rows} == expected and len(rows) == 28
+    assert files.file_inventory(spark, f"{root}/x/empty").count() == 0
 
 
 def test_offsets_carry_across_arrow_batches(spark, tree):

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from linework.sources import avro, indexed, seqfile, sinks
+from linework.sources import avro, indexed, seqfile, sinks, wordindex
 from tests.conftest import scan_metric
 
 
@@ -117,3 +118,28 @@ def test_lookup_opens_only_files_that_can_hold_a_probe(spark, workdir):
             assert 0 < scan_metric(spark, found)[0] <= 5
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_lookup_by_leading_key_finds_every_file_that_holds_it(spark, workdir):
+    rng = random.Random(8)
+    rows = [(rng.choice("aabbbbbbbbbbcdxyz"), i) for i in range(3_000)]  # most rows share one key over many files
+    out = os.path.join(workdir, "hot")
+    indexed.build(spark.createDataFrame(rows, "word string, n bigint"), ["word", "n"], out, n_files=9)
+    for wanted in (["b"], ["a", "c", "q", ""], ["z", "zz"], list("abcdxyz"), []):
+        found = indexed.lookup(spark, out, spark.createDataFrame([(w,) for w in wanted], "word string"), ["word"])
+        assert sorted((r["word"], r["n"]) for r in found.collect()) == sorted(r for r in rows if r[0] in wanted)
+
+
+def test_word_lookup_opens_only_files_that_can_hold_it(spark, workdir):
+    lines = [(f"f{i % 50}", f"w{i} all w{i}\tw{i + 1}") for i in range(4_000)]
+    out = os.path.join(workdir, "words")
+    whole = wordindex.build(spark.createDataFrame(lines, "path string, text string"), out, n_files=10)
+    assert whole.count() > 8_000
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the scans hide inside finished stages
+    try:
+        found = wordindex.lookup(spark.createDataFrame([("w77",), ("nowhere",)], "word string"), out)
+        assert {tuple(r) for r in found.collect()} == {("w77", "f27", 2, 2), ("w77", "f26", 1, 2)}
+        assert 0 < scan_metric(spark, found)[0] <= 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -60,6 +60,8 @@ JOBS = [
     (listing.directory_growth_by_day, listing.DIRECTORY_GROWTH_BY_DAY_SQL),
     (texts.token_count, texts.TOKEN_COUNT_SQL),
     (texts.chained_transforms, texts.CHAINED_TRANSFORMS_SQL),
+    (records.nearest_large_city, records.NEAREST_LARGE_CITY_SQL),
+    (texts.word_file_index, texts.WORD_FILE_INDEX_SQL),
     (landing.late_landing_files, landing.LATE_LANDING_FILES_SQL),
     (landing.city_line_copies, landing.CITY_LINE_COPIES_SQL),
     (landing.country_code_case_conflicts, landing.COUNTRY_CODE_CASE_CONFLICTS_SQL),
