@@ -32,7 +32,8 @@ MAX_RANKED = 1 << 21
 TILE = 1 << 10  # words on each side of a tile
 TILES = 1 << 5  # tiles on each side of the square that can be crowded
 CROWDED = TILE * TILE // 16  # pairs that are worth a counter for every cell
-PAIRS_AT_ONCE = 1 << 22
+PAIRS_AT_ONCE = 1 << 20
+ROW_NUMBERS = 1 << 11  # word numbers in a row, as Spark reads thousands of rows at once
 _HASHED = np.uint64(1 << 63)
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(10, 14)]] = True
@@ -43,7 +44,7 @@ _INSIDE[[9, 32]] = False
 class Tally:
     """Counts of 64-bit keys, given out as (keys, counts) whenever many are held."""
 
-    def __init__(self, limit: int = PAIRS_AT_ONCE) -> None:
+    def __init__(self, limit: int = 2 * PAIRS_AT_ONCE) -> None:
         self.limit, self.held, self.keys, self.counts = limit, 0, [], []
 
     def add(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -202,15 +203,19 @@ def _number_words(docs: DataFrame, ranks: Broadcast) -> DataFrame:
                 langs = batch.column(0).take(pa.array(row[one] + first))
                 blank = pa.nulls(len(new), pa.binary())
                 yield pa.RecordBatch.from_arrays([blank, pa.array(new.view(np.int64)), langs, pa.array(words, pa.string())], schema=schema)
-                columns = [pa.array([_squeezed(numbers)]), *(pa.nulls(1, f.type) for f in list(schema)[1:])]
+                runs = _runs(numbers)
+                columns = [runs, *(pa.nulls(len(runs), f.type) for f in list(schema)[1:])]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return docs.mapInArrow(run, "numbers binary, id bigint, lang string, word string")
 
 
-def _squeezed(numbers: np.ndarray) -> bytes:
-    """The numbers with one 0 for each run of them."""
-    return numbers[(numbers > 0) | np.append(True, numbers[:-1] > 0)].tobytes()
+def _runs(numbers: np.ndarray) -> pa.Array:
+    """The numbers with one 0 for each run of them, cut behind some of these into rows."""
+    numbers = numbers[(numbers > 0) | np.append(True, numbers[:-1] > 0)]
+    ends = np.flatnonzero(numbers == 0) + 1
+    ends = ends[np.diff(ends // ROW_NUMBERS, prepend=0) > 0]
+    return pa.array([part.tobytes() for part in np.split(numbers, ends) if part.any()], pa.binary())
 
 
 def _count_neighbours(runs: DataFrame) -> DataFrame:
@@ -249,8 +254,7 @@ def _number_pairs(runs: DataFrame, ranks: Broadcast) -> DataFrame:
                 both = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
                 pairs = np.zeros(len(numbers), np.uint64)
                 pairs[both] = ranks.value.of(pair_keys(numbers[both], numbers[both + 1]))
-                if pairs.any():
-                    yield pa.RecordBatch.from_arrays([pa.array([_squeezed(pairs)])], names=["numbers"])
+                yield pa.RecordBatch.from_arrays([_runs(pairs)], names=["numbers"])
 
     return runs.mapInArrow(run, "numbers binary")
 
