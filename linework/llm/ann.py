@@ -188,7 +188,9 @@ def nearest_vectors(
     ``queries`` is a condition on a column named ``id``.  Ids are integers.
     A query is never its own neighbour; equal scores go to the smaller id,
     and fewer than ``k`` candidates are all returned.  Null vectors, zero
-    vectors and vectors with null or non-finite parts take no part.
+    vectors and vectors with null or non-finite parts take no part, and
+    neither do those of another length than most (of equally many, than
+    the longest).
     ``recall`` is the share of true neighbours that the visited lists
     should hold.
     """
@@ -196,7 +198,10 @@ def nearest_vectors(
     path = new_run_dir(spark, "vectors")
     usable_vectors(vectors, id_col, vector).select(F.col("id").cast("long"), "v").write.parquet(path)
     rows = spark.read.parquet(path)
-    n = rows.count()
+    lengths = {r["length"]: r["count"] for r in rows.groupBy(F.octet_length("v").alias("length")).count().collect()}
+    if len(lengths) > 1:
+        rows = rows.where(F.octet_length("v") == max(lengths, key=lambda x: (lengths[x], x)))
+    n = max(lengths.values(), default=0)
     share = int(min(1.0, SAMPLE / max(n, 1)) * (1 << 20))
     sample = rows.where(F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(1 << 20)) < share).select("v").toArrow()
     schema = "query_id bigint, id bigint, score double"
@@ -219,18 +224,19 @@ def nearest_vectors(
     asked = index.where(queries).select(F.col("id").alias("query_id"), F.col("v").alias("query"), "v")
     # Large lists, and large sets of queries, are cut into parts that meet pair by pair.
     parts = F.element_at(F.array(*[F.lit(max(1, -(-sizes[i] // BLOCK_ROWS))) for i in sorted(sizes)]), F.col("list") + 1)
-    query_parts = max(1, -(-asked.count() // BLOCK_ROWS))
     few = sum(sorted(sizes.values())[: lists.probes]) <= k  # so few vectors that the visited lists might not hold k
     probes = len(lists.centroids) if few else lists.probes
-    asked = (
-        asked.withColumn("list", F.explode(visited(probes)))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("query_part", F.pmod(F.xxhash64("query_id"), F.lit(query_parts)).cast("int"))
-        .drop("v")
-    )
-    held = index.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn(
-        "query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))
+    path = new_run_dir(spark, "visits")
+    asked.withColumn("list", F.explode(visited(probes))).drop("v").write.parquet(path)
+    asked = spark.read.parquet(path)
+    visits = dict(asked.groupBy("list").count().collect())
+    query_parts = F.element_at(F.array(*[F.lit(-(-visits.get(i, 0) // BLOCK_ROWS)) for i in sorted(sizes)]), F.col("list") + 1)
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn(
+        "query_part", F.pmod(F.xxhash64("query_id"), query_parts).cast("int")
     )
+    # A list that no query visits is not read further.
+    held = index.where(query_parts > 0).withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    held = held.withColumn("query_part", F.explode(F.sequence(F.lit(0), query_parts - 1)))
     key = ["list", "part", "query_part"]
     out = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
     found = held.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(_nearest_in_block(lists, k, out), schema)

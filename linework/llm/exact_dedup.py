@@ -19,6 +19,8 @@ from linework.session import new_run_dir
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Parts into which the copies of one content can be cut.
 PARTS = 64
+# Characters of a content that its range depends on.
+PREFIX = 32
 
 
 def normalised(text: Column) -> Column:
@@ -39,9 +41,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
         F.length(F.coalesce(F.col(text), F.lit(""))).alias("chars"),
         content.alias("content"),
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(PARTS)).cast("int").alias("part"),
-    ).repartitionByRange("content", "part")
+        # Ranges are cut by short keys, as samples of them pass through the driver.
+        F.left(content, F.lit(PREFIX)).alias("prefix"),
+        F.xxhash64(content).alias("digest"),
+    ).repartitionByRange("prefix", "digest", "part")
     # Ranges already hold equal contents of a part together: these windows only sort.
-    equal = Window.partitionBy("content", "part")
+    equal = Window.partitionBy("prefix", "digest", "part", "content")
     best_first = equal.orderBy(F.col("chars").desc(), F.col("id").asc_nulls_last())
     compared = rows.select(
         "id",

@@ -3,8 +3,12 @@
 A menu, a banner or a licence note stands on a large share of one site's
 pages, while a sentence of real text does not.  Per site, the number of
 pages holding a line is divided by the site's number of pages; lines over
-a given ratio go from every page of that site.  Pages with the same text
-count as one, or a text that was copied often would lose all its lines.
+a given ratio go from every page of that site.
+
+Copies of one text, changed or not, must not vote out their own lines.
+Equal texts count as one page.  For changed copies, each page is marked
+with a few of its lines, drawn by hashes: copies mostly bear the same
+marks, while the pages around real boilerplate bear many different ones.
 """
 
 from __future__ import annotations
@@ -12,12 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linework.operators.joins import checked_broadcast
 from linework.session import new_run_dir
 
 # A site's boilerplate hashes are copied to every task up to this many rows.
 BROADCAST_SITES = 20_000
 # Rows that one site is spread over when its list is joined by shuffle.
 SITE_PARTS = 64
+# Frequent lines that are copied to every task to look at the pages around them.
+BROADCAST_LINES = 200_000
+MARKS = 4
+# Different marks that a line's pages must bear, as a share of these pages.
+MIN_VARIETY = 0.3
 
 
 def _digest(line: Column) -> Column:
@@ -32,7 +42,7 @@ def boilerplate_lines(
     Pages of a site with equal texts are one page here, and a line counts
     once per page.  It is boilerplate when it stands on at
     least ``min_pages`` pages and on more than ``max_ratio`` of the site's
-    pages.  Blank lines are never boilerplate.  Pages without a site form
+    pages, and these are no copies of each other (``MIN_VARIETY``).  Blank lines are never boilerplate.  Pages without a site form
     one site of their own.  A site can only have as many such lines as a
     page has on average, divided by ``max_ratio``.
     """
@@ -50,13 +60,25 @@ def boilerplate_lines(
     counts.write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
     totals = counts.where(F.col("line").isNull()).select(F.col("site").alias("_site"), F.col("pages").alias("n_pages"))
-    return (
+    frequent = (
         counts.where(F.col("line").isNotNull())
         .join(totals, F.col("site").eqNullSafe(F.col("_site")))
         .where(F.col("pages") > F.col("n_pages") * max_ratio)
-        .groupBy("site")
-        .agg(F.collect_list("line").alias("lines"), F.max("n_pages").alias("n_pages"))
     )
+    path = new_run_dir(docs.sparkSession, "frequent-lines")
+    frequent.select("site", "line", "pages", "n_pages").write.parquet(path)
+    frequent = docs.sparkSession.read.parquet(path)
+    lines = F.array_distinct(F.split(text, "\n"))
+    marks = [F.array_min(F.transform(lines, lambda x, k=k: F.xxhash64(F.lit(k), x))) for k in range(MARKS)]
+    around = docs.select(F.col(site).alias("_site"), F.array(*marks).alias("marks"), F.explode(lines).alias("_line"))
+    around = around.select("_site", "marks", _digest(F.col("_line")).alias("_line")).join(
+        checked_broadcast(frequent, BROADCAST_LINES), F.col("site").eqNullSafe(F.col("_site")) & (F.col("line") == F.col("_line"))
+    )
+    marked = around.select("site", "line", "pages", "n_pages", F.posexplode("marks").alias("k", "mark")).distinct()
+    kinds = marked.groupBy("site", "line", "pages", "n_pages", "k").agg(F.count(F.lit(1)).alias("kinds"))
+    varied = kinds.groupBy("site", "line", "pages", "n_pages").agg(F.max("kinds").alias("kinds"))
+    varied = varied.where(F.col("kinds") >= F.col("pages") * MIN_VARIETY)
+    return varied.groupBy("site").agg(F.collect_list("line").alias("lines"), F.max("n_pages").alias("n_pages"))
 
 
 def drop_boilerplate(

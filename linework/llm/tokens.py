@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # The split pattern of byte-level BPE vocabularies of this family.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The split pattern runs out of stack on white space much longer than this.
+_LONG_BLANK = re.compile(r"\s{50000}")
+
 
 def _byte_of_char() -> dict[str, int]:
     """The vocabulary file writes visible bytes as themselves, the others as characters from 256 on."""
@@ -23,6 +29,7 @@ class TokenEncoder:
 
     def __init__(self, vocabulary_json: str) -> None:
         file = json.loads(vocabulary_json)
+        self._json = vocabulary_json
         vocabulary = file["model"]["vocab"]
         # Ids must rise in merge order, as the encoder takes them for priorities.
         ids = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in file["model"]["merges"]]
@@ -42,4 +49,11 @@ class TokenEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of ``dtype``."""
+        if _LONG_BLANK.search(text):
+            return np.array(self._plain.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         return self._coder.encode_to_numpy(text, allowed_special="all").astype(self.dtype).tobytes()
+
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        """A slower encoder that takes any text."""
+        return Tokenizer.from_str(self._json)

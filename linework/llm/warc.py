@@ -157,9 +157,12 @@ class WarcReader(D.DataSourceReader):
     def partitions(self) -> list[_File]:
         store, root = _store(self.path)
         files = store.get_file_info(fs.FileSelector(root, recursive=True))
-        return [_File(f.path) for f in files if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
+        # Spark asks for at least one partition.
+        return [_File(f.path) for f in files if f.is_file and f.path.endswith((".warc", ".warc.gz"))] or [_File("")]
 
     def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
+        if not partition.path:
+            return
         store, _ = _store(self.path)
         with store.open_input_file(partition.path) as raw:
             stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from linework.llm import ann, chat, warc
+from linework.llm import ann, chat, jobs, warc
 
 
 def test_conversations_survive_a_round_trip(spark):
@@ -66,3 +67,28 @@ def test_nearest_vectors_match_brute_force(spark):
     few = ann.nearest_vectors(table.where("vec_id IN (0, 7, 9)"), F.col("id") % 50 == 0)
     assert few.count() == 2
     assert ann.nearest_vectors(table.where("vec_id > 950"), F.col("id") % 50 == 0).count() == 0
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(6)] + [(50, [1.0]), (100, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = ann.nearest_vectors(table, F.col("id") % 50 == 0).collect()
+    assert {(r["query_id"], r["id"]) for r in found} == {(0, i) for i in range(1, 6)}
+
+
+def test_equal_pages_refer_to_the_first(spark, workdir):
+    rows = [(5, "u", "<p>é</p>"), (3, "u", "<p>é</p>"), (4, None, None), (9, "v", ""), (7, "w", "other"), (8, "w", "<p>é</p>")]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{workdir}/pages.parquet")
+    got = {r["page_id"]: tuple(r)[1:] for r in jobs.archived_pages(spark, workdir).collect()}
+    expected = {}
+    for page, _, html in rows:
+        payload = (html or "").encode()
+        first = min(p for p, _, h in rows if (h or "") == (html or ""))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected[page] = (len(payload), digest, "response" if page == first else "revisit", None if page == first else first)
+    assert got == expected
+
+
+def test_archives_of_no_pages(spark, workdir):
+    spark.createDataFrame([], "page_id bigint, url string, html string").write.parquet(f"{workdir}/pages.parquet")
+    assert jobs.archived_pages(spark, workdir).count() == 0
