@@ -42,26 +42,30 @@ _INSIDE[[9, 32]] = False
 
 
 class Tally:
-    """Counts of 64-bit keys, given out as (keys, counts) whenever many are held."""
+    """Counts of words by key, with a language and a spelling for each key."""
 
-    def __init__(self, limit: int = 2 * PAIRS_AT_ONCE) -> None:
-        self.limit, self.held, self.keys, self.counts = limit, 0, [], []
+    def __init__(self) -> None:
+        self.held, self.parts = 0, []
 
-    def add(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        keys, counts = np.unique(keys, return_counts=True)
-        self.keys.append(keys)
-        self.counts.append(counts)
+    def add(self, keys: np.ndarray, counts: np.ndarray, names: pa.Table) -> None:
+        self.parts.append((keys, counts, names))
         self.held += len(keys)
-        if self.held > self.limit:
-            yield self.take()
 
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        if not self.keys:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        keys, where = np.unique(np.concatenate(self.keys), return_inverse=True)
-        counts = np.bincount(where, np.concatenate(self.counts), minlength=len(keys)).astype(np.int64)
-        self.held, self.keys, self.counts = 0, [], []
-        return keys, counts
+    def take(self) -> pa.Table:
+        """(lang, key, word, n) of all words held, which are then forgotten."""
+        keys, first, where = np.unique(np.concatenate([p[0] for p in self.parts]), return_index=True, return_inverse=True)
+        counts = np.bincount(where, np.concatenate([p[1] for p in self.parts]), minlength=len(keys)).astype(np.int64)
+        names = pa.concat_tables([p[2] for p in self.parts]).take(pa.array(first))
+        self.held, self.parts = 0, []
+        return pa.table({"lang": names["lang"], "key": pa.array(keys.view(np.int64)), "word": names["word"], "n": pa.array(counts)})
+
+
+def _cut_out(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The given spans of UTF-8 bytes as strings."""
+    ends = np.append(0, np.cumsum(end - start))
+    at = np.arange(ends[-1]) + np.repeat(start - ends[:-1], end - start)
+    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data[at]))]
+    return pa.Array.from_buffers(pa.string(), len(start), buffers)
 
 
 @dataclass
@@ -137,28 +141,32 @@ def _saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
-    """(lang, key, n): all words of each language together (no key), and every word by its key."""
+    """(lang, key, word, n): every word, and without a key all words of each language together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, tally, totals = WordHasher(), Tally(), {}
-
-        def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            columns = [pa.nulls(len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(counts)]
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "key", "n"])
-
         for batch in batches:
             codes = _language_codes(batch.column(0))
             names = batch.column(0).to_pylist()
             for first, data, offsets in text_chunks(batch.column(1)):
-                _, _, row, keys = _words(hasher, codes[first:], LOWER[data], offsets)
+                data = LOWER[data]
+                start, end, row, keys = _words(hasher, codes[first:], data, offsets)
                 for r, n in enumerate(np.bincount(row, minlength=len(offsets) - 1).tolist(), first):
                     totals[names[r]] = totals.get(names[r], 0) + n
-                yield from (rows(*x) for x in tally.add(keys))
-        yield rows(*tally.take())
-        columns = [pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["lang", "key", "n"])
+                keys, one, counts = np.unique(keys, return_index=True, return_counts=True)
+                langs = batch.column(0).take(pa.array(row[one] + first))
+                tally.add(keys, counts, pa.table({"lang": langs, "word": _cut_out(data, start[one], end[one])}))
+                if tally.held > PAIRS_AT_ONCE:
+                    yield from tally.take().to_batches()
+        if tally.held:
+            yield from tally.take().to_batches()
+        if totals:
+            nothing = [pa.nulls(len(totals), kind) for kind in (pa.int64(), pa.string())]
+            columns = [pa.array(list(totals), pa.string()), *nothing, pa.array(list(totals.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "key", "word", "n"])
 
-    return docs.mapInArrow(run, "lang string, key bigint, n bigint").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    counted = docs.mapInArrow(run, "lang string, key bigint, word string, n bigint")
+    return counted.groupBy("lang", "key", "word").agg(F.sum("n").alias("n"))
 
 
 def _rank(frequent: DataFrame, columns: list[str], max_ranked: int) -> Broadcast:
@@ -173,41 +181,25 @@ def _rank(frequent: DataFrame, columns: list[str], max_ranked: int) -> Broadcast
 
 
 def _number_words(docs: DataFrame, ranks: Broadcast) -> DataFrame:
-    """(numbers, id, lang, word): runs of word numbers parted by 0, and rows that name the numbers.
-
-    A number may be named once per batch that holds it.
-    """
+    """(numbers): the numbers of all words in reading order, with 0 between pieces and for infrequent words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, named = WordHasher(), np.zeros(0, np.uint64)
-        schema = pa.schema([("numbers", pa.binary()), ("id", pa.int64()), ("lang", pa.string()), ("word", pa.string())])
+        hasher = WordHasher()
         for batch in batches:
             codes = _language_codes(batch.column(0))
             for first, data, offsets in text_chunks(batch.column(1)):
                 data = LOWER[data]
-                start, end, row, keys = _words(hasher, codes[first:], data, offsets)
+                start, _, row, keys = _words(hasher, codes[first:], data, offsets)
                 if not len(keys):
                     continue
-                ids = ranks.value.of(keys)
                 piece = np.cumsum(_BREAKS[data])[start]
                 parted = (piece[1:] != piece[:-1]) | (row[1:] != row[:-1])
-                at = np.arange(len(ids)) + np.append(0, np.cumsum(parted))
+                at = np.arange(len(keys)) + np.append(0, np.cumsum(parted))
                 numbers = np.zeros(at[-1] + 2, np.uint64)
-                numbers[at] = ids
-                new, one = np.unique(ids, return_index=True)
-                fresh = (new > 0) & ~np.isin(new, named)
-                new, one = new[fresh], one[fresh]
-                if not ranks.value.hashed:
-                    named = np.append(named, new)
-                words = [data[a:b].tobytes().decode() for a, b in zip(start[one], end[one], strict=True)]
-                langs = batch.column(0).take(pa.array(row[one] + first))
-                blank = pa.nulls(len(new), pa.binary())
-                yield pa.RecordBatch.from_arrays([blank, pa.array(new.view(np.int64)), langs, pa.array(words, pa.string())], schema=schema)
-                runs = _runs(numbers)
-                columns = [runs, *(pa.nulls(len(runs), f.type) for f in list(schema)[1:])]
-                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+                numbers[at] = ranks.value.of(keys)
+                yield pa.RecordBatch.from_arrays([_runs(numbers)], names=["numbers"])
 
-    return docs.mapInArrow(run, "numbers binary, id bigint, lang string, word string")
+    return docs.mapInArrow(run, "numbers binary")
 
 
 def _runs(numbers: np.ndarray) -> pa.Array:
@@ -269,9 +261,9 @@ def frequent_phrases(
     without the last and the first word, in the table before.
     """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), text)
-    counts = _count_words(rows).where(F.col("lang").isNotNull() | (F.col("n") >= min_count))
+    counts = _count_words(rows).where(F.col("key").isNull() | (F.col("n") >= min_count))
     counts = _saved(counts, "word-counts")
-    frequent = counts.where(F.col("lang").isNull())
+    frequent = counts.where(F.col("key").isNotNull())
     ranks = _rank(frequent, ["key"], max_ranked)
 
     def ids_of(*columns: str):
@@ -282,14 +274,10 @@ def frequent_phrases(
 
         return numbered(*columns).alias("id")
 
-    numbered = _saved(_number_words(rows, ranks), "word-numbers")
-    runs = numbered.where(F.col("numbers").isNotNull()).select("numbers")
-    names = numbered.where(F.col("id").isNotNull()).groupBy("id").agg(F.first("lang").alias("lang"), F.first("word").alias("word"))
+    runs = _saved(_number_words(rows, ranks), "word-numbers")
     nothing = F.lit(None).cast("bigint")
-    words = frequent.select(ids_of("key"), F.col("n").alias("f")).join(names, "id")
-    tables = [
-        _saved(words.select("id", "lang", F.array("word").alias("words"), nothing.alias("left"), nothing.alias("right"), "f"), "phrases")
-    ]
+    words = frequent.select(ids_of("key"), "lang", F.array("word").alias("words"), nothing.alias("left"), nothing.alias("right"), F.col("n").alias("f"))
+    tables = [_saved(words, "phrases")]
     for length in range(2, max_words + 1):
         pairs = _saved(_count_neighbours(runs).where(F.col("n") >= min_count), "phrase-counts")
         ranks = _rank(pairs, ["left", "right"], max_ranked)
@@ -299,7 +287,7 @@ def frequent_phrases(
         tables.append(_saved(phrases.select("id", "lang", F.concat("begin", "end").alias("words"), "left", "right", "f"), "phrases"))
         if length < max_words:
             runs = _saved(_number_pairs(runs, ranks), "phrase-numbers")
-    return counts.where(F.col("lang").isNotNull()).select("lang", "n"), tables
+    return counts.where(F.col("key").isNull()).select("lang", "n"), tables
 
 
 def collocations(
