@@ -170,21 +170,21 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 
 def _rank(frequent: DataFrame, columns: list[str], max_ranked: int) -> Broadcast:
-    """The numbers of the rows of ``frequent``: those of most frequent first, ties by key."""
+    """What ``Ranks`` is made of, for the rows of ``frequent``: the most frequent first, ties by key."""
     top = frequent.orderBy(F.desc("n"), *columns).limit(max_ranked).select(*columns).toPandas()
     parts = [top[c].to_numpy(np.int64).view(np.uint64) for c in columns]
     keys = parts[0] if len(parts) == 1 else pair_keys(*parts)
     order = np.argsort(keys)
     hashed = len(keys) == max_ranked and frequent.count() > max_ranked
-    ranks = Ranks(keys[order], (order + 1).astype(np.uint64), hashed)
-    return frequent.sparkSession.sparkContext.broadcast(ranks)
+    # Plain arrays, as workers may not be able to import this module.
+    return frequent.sparkSession.sparkContext.broadcast((keys[order], (order + 1).astype(np.uint64), hashed))
 
 
 def _number_words(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     """(numbers): the numbers of all words in reading order, with 0 between pieces and for infrequent words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, known = WordHasher(), Ranks(*ranks.value)
         for batch in batches:
             codes = _language_codes(batch.column(0))
             for first, data, offsets in text_chunks(batch.column(1)):
@@ -196,7 +196,7 @@ def _number_words(docs: DataFrame, ranks: Broadcast) -> DataFrame:
                 parted = (piece[1:] != piece[:-1]) | (row[1:] != row[:-1])
                 at = np.arange(len(keys)) + np.append(0, np.cumsum(parted))
                 numbers = np.zeros(at[-1] + 2, np.uint64)
-                numbers[at] = ranks.value.of(keys)
+                numbers[at] = known.of(keys)
                 yield pa.RecordBatch.from_arrays([_runs(numbers)], names=["numbers"])
 
     return docs.mapInArrow(run, "numbers binary")
@@ -240,12 +240,13 @@ def _number_pairs(runs: DataFrame, ranks: Broadcast) -> DataFrame:
     """(numbers): the same runs, with each number replaced by that of the pair it begins."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Ranks(*ranks.value)
         for batch in batches:
             for x in batch.column(0):
                 numbers = np.frombuffer(x.as_buffer(), np.uint64)
                 both = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
                 pairs = np.zeros(len(numbers), np.uint64)
-                pairs[both] = ranks.value.of(pair_keys(numbers[both], numbers[both + 1]))
+                pairs[both] = known.of(pair_keys(numbers[both], numbers[both + 1]))
                 yield pa.RecordBatch.from_arrays([_runs(pairs)], names=["numbers"])
 
     return runs.mapInArrow(run, "numbers binary")
@@ -270,7 +271,7 @@ def frequent_phrases(
         @F.arrow_udf("bigint")
         def numbered(*parts: pa.Array) -> pa.Array:
             parts = [p.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) for p in parts]
-            return pa.array(ranks.value.of(parts[0] if len(parts) == 1 else pair_keys(*parts)).view(np.int64))
+            return pa.array(Ranks(*ranks.value).of(parts[0] if len(parts) == 1 else pair_keys(*parts)).view(np.int64))
 
         return numbered(*columns).alias("id")
 
