@@ -8,6 +8,7 @@ is used only when the session has none (local runs and tests).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -64,6 +65,21 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def arrow_location(spark: SparkSession, path: str) -> tuple[str, str]:
+    """(uri, base) of ``path`` for Arrow's file systems, which tasks can open without a JVM.
+
+    ``pyarrow.fs.FileSystem.from_uri(uri)`` gives the file system, and
+    ``base`` is how that file system names ``path``.
+    """
+    import pyarrow.fs as pafs
+
+    fs, jpath = hadoop_fs(spark, path)
+    uri = fs.makeQualified(jpath).toUri()
+    # Arrow takes local paths as they are, and knows S3 by one scheme only.
+    uri = uri.getPath() if uri.getScheme() == "file" else re.sub(r"^s3[an]:", "s3:", uri.toString())
+    return uri, pafs.FileSystem.from_uri(uri)[1].rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))

@@ -8,14 +8,13 @@ exist yet.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.session import hadoop_fs, new_run_dir
+from linework.session import arrow_location, new_run_dir
 from linework.sources import lines as L
 from linework.sources.sinks import kv_line
 
@@ -108,13 +107,7 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     and contents are never opened.  Times are whole milliseconds.  Listings
     go through Arrow's file systems (local, HDFS, S3, GCS, Azure).
     """
-    import pyarrow.fs as pafs
-
-    fs, jpath = hadoop_fs(spark, root)
-    uri = fs.makeQualified(jpath).toUri()
-    # Arrow takes local paths as they are, and knows S3 by one scheme only.
-    uri = uri.getPath() if uri.getScheme() == "file" else re.sub(r"^s3[an]:", "s3:", uri.toString())
-    base = pafs.FileSystem.from_uri(uri)[1].rstrip("/")
+    uri, base = arrow_location(spark, root)
     out = new_run_dir(spark, "inventory")
     folders, depth = spark.createDataFrame([(base,)], "path string"), 0
     while True:

@@ -15,12 +15,15 @@ column (for example one per source text file), in a single job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from linework.operators.joins import checked_broadcast
-from linework.session import hadoop_fs
+from linework.session import arrow_location, hadoop_fs
 
 _WRITABLES = {
     "bigint": "org.apache.hadoop.io.LongWritable",
@@ -81,47 +84,85 @@ def write_pairs(
     )
 
 
-def header_types(spark: SparkSession, path: str) -> tuple[str, str]:
-    """Spark types of the key and value classes named in a SequenceFile header."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+_LONGEST_HEADER = 512  # more than the magic bytes and two class names take
+
+
+def header_types(head: bytes) -> tuple[str, str]:
+    """Spark types of the key and value classes named in the first bytes of a SequenceFile."""
+    if head[:3] != b"SEQ" or len(head) < 6:
+        raise ValueError("not a SequenceFile")
+    end = 5 + head[4]  # a class name follows its length
+    names = head[5:end].decode(), head[end + 1 : end + 1 + head[end]].decode()
+    if not all(n in _SPARK_TYPES for n in names):
+        raise ValueError(f"pairs of {names[0]} and {names[1]} can't be read as columns")
+    return _SPARK_TYPES[names[0]], _SPARK_TYPES[names[1]]
+
+
+def _read_headers(uri: str, base: str, root_length: int):
+    """A task function giving the types in each file's header; files are named by their Hadoop paths."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+
+        fs, _ = pafs.FileSystem.from_uri(uri)
+        for batch in batches:
+            found = set()
+            for path in batch.column(0).to_pylist():
+                with fs.open_input_file(base + path[root_length:]) as file:
+                    try:
+                        found.add(header_types(file.read(_LONGEST_HEADER)))
+                    except ValueError as e:
+                        raise ValueError(f"{path}: {e}") from None
+            columns = [pa.array([t[i] for t in found], pa.string()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "value"])
+
+    return run
+
+
+def stored_types(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The different (key, value) types of the SequenceFiles under ``path``.
+
+    Tasks read the header of every file; only the different pairs of types
+    reach the driver.  Hidden and empty files don't count.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    # A MapFile folder is read through its data file; its index has other types.
+    files = files.where((F.col("length") > 0) & ~F.col("path").endswith("/index")).select("path")
     fs, jpath = hadoop_fs(spark, path)
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.io.SequenceFile.Reader.Option, 1)
-    options[0] = jvm.org.apache.hadoop.io.SequenceFile.Reader.file(jpath)
-    reader = jvm.org.apache.hadoop.io.SequenceFile.Reader(conf, options)
-    try:
-        return _SPARK_TYPES[reader.getKeyClassName()], _SPARK_TYPES[reader.getValueClassName()]
-    finally:
-        reader.close()
+    root = fs.makeQualified(jpath).toString()
+    types = files.mapInArrow(_read_headers(*arrow_location(spark, path), len(root)), "key string, value string")
+    return sorted(tuple(r) for r in types.distinct().collect())
+
+
+def _common_type(types: set[str]) -> str:
+    """The type that holds the values of all ``types`` exactly."""
+    if len(types) == 1:
+        return next(iter(types))
+    return {("bigint", "int"): "bigint", ("double", "int"): "double"}.get(tuple(sorted(types)), "string")
 
 
 def read_pairs(spark: SparkSession, path: str, with_file: bool = True) -> DataFrame:
     """(file, key, value) of every pair in the SequenceFiles under ``path``, recursively.
 
-    Key and value types come from the file headers.  ``file`` is the
-    plain-text path (with scheme) of the SequenceFile each pair came from.
+    Key and value types come from the headers of all files.  Where these
+    differ, a column gets the type that holds all its values exactly: the
+    wider number type, or else their text.  ``file`` is the plain-text path
+    (with scheme) of the SequenceFile each pair came from.
     """
     sc = spark.sparkContext
     jvm = sc._jvm
-    fs, jroot = hadoop_fs(spark, path)
-    first = None
-    it = fs.listFiles(jroot, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        # A MapFile folder is read through its data file; its index has other types.
-        if not name.startswith(("_", ".")) and name != "index" and st.getLen() > 0:
-            first = st.getPath().toString()
-            break
-    if first is None:
+    types = stored_types(spark, path)
+    if not types:
         raise FileNotFoundError(f"no SequenceFile under {path}")
-    kt, vt = header_types(spark, first)
+    wanted = {"key": _common_type({k for k, _ in types}), "value": _common_type({v for _, v in types})}
+    mixed = len(types) > 1
+    kt, vt = ("string", "string") if mixed else types[0]
     conf = jvm.org.apache.hadoop.conf.Configuration(sc._jsc.hadoopConfiguration())
     conf.set("mapreduce.input.fileinputformat.input.dir.recursive", "true")
     cls = jvm.java.lang.Class.forName
     raw = sc._jsc.newAPIHadoopFile(
         path,
-        cls("org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"),
+        cls("org.apache.hadoop.mapreduce.lib.input.SequenceFile" + ("AsText" if mixed else "") + "InputFormat"),
         cls(_WRITABLES[kt]),
         cls(_WRITABLES[vt]),
         conf,
@@ -131,11 +172,10 @@ def read_pairs(spark: SparkSession, path: str, with_file: bool = True) -> DataFr
     javas = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(raw.rdd(), to_java, to_java)
     enc = jvm.org.apache.spark.sql.Encoders.tuple(_encoder(jvm, kt), _encoder(jvm, vt))
     pairs = DataFrame(spark._jsparkSession.createDataset(javas, enc).toDF(), spark).toDF("key", "value")
-    if not with_file:
-        return pairs
     # The Hadoop scan records the file of the split each task reads; it is
     # taken in the same stage, directly above the scan.
-    return pairs.select(F.input_file_name().alias("file"), "key", "value")
+    file = [F.input_file_name().alias("file")] if with_file else []
+    return pairs.select(*file, *[F.col(c).cast(t).alias(c) for c, t in wanted.items()])
 
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -177,7 +217,8 @@ def write_per_file(
 
     Groups get dense numbers, and each number a hash slot that sends its
     rows to exactly one partition of one shuffle, so one task writes each
-    file.  Returns the (group, file number) table.
+    file.  Tasks then move the files to their names.  Returns the (group,
+    file number) table.
     """
     df = df.persist()
     numbered = dense_numbers(df.select(group).distinct(), "_g")
@@ -189,22 +230,32 @@ def write_per_file(
         .repartition(n, "slot")
         .sortWithinPartitions(key)
     )
-    staging = f"{out}/_parts"
-    write_pairs(spark, laid, staging, key, value)
-    fs, _ = hadoop_fs(spark, out)
-    jvm = spark.sparkContext._jvm
+    write_pairs(spark, laid, f"{out}/_parts", key, value)
     df.unpersist()
-    made: set[str] = set()
-    # Stream the (number, group) table a partition at a time.
-    targets = numbered.repartition(max(1, n // 10_000)).toLocalIterator(prefetchPartitions=True)
-    for row in targets:
-        number, name = row["_g"], row[group]
-        src = jvm.org.apache.hadoop.fs.Path(f"{staging}/part-r-{number:05d}")
-        dst = jvm.org.apache.hadoop.fs.Path(f"{out}{name}{suffix}")
-        parent = dst.getParent().toString()
-        if parent not in made:
-            fs.mkdirs(dst.getParent())
-            made.add(parent)
-        if not fs.rename(src, dst):
-            raise OSError(f"could not move {src} to {dst}")
+    uri, base = arrow_location(spark, out)
+    moves = numbered.select(
+        F.concat(F.lit(f"{base}/_parts/"), F.format_string("part-r-%05d", "_g")).alias("source"),
+        F.concat(F.lit(base), group, F.lit(suffix)).alias("target"),
+    )
+    tasks = min(max(n, 1), spark.sparkContext.defaultParallelism * 4)
+    moves.repartition(tasks).mapInArrow(_move_files(uri), "moved bigint").agg(F.sum("moved")).collect()
     return numbered
+
+
+def _move_files(uri: str):
+    """A task function moving each ``source`` to its ``target``; doing it again changes nothing."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+
+        fs, _ = pafs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for source, target in zip(*(c.to_pylist() for c in batch.columns)):
+                if fs.get_file_info(source).type == pafs.FileType.File:
+                    fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    fs.move(source, target)
+                elif fs.get_file_info(target).type != pafs.FileType.File:  # else an earlier attempt moved it
+                    raise FileNotFoundError(source)
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], names=["moved"])
+
+    return run

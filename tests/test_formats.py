@@ -38,8 +38,8 @@ def test_sequence_files_keep_long_keys(spark, workdir):
     out = os.path.join(workdir, "seq")
     seqfile.write_per_file(spark, pairs, out)
     assert sorted(f for f in os.listdir(os.path.join(out, "d")) if not f.startswith(".")) == ["a.txt.seq"]
-    assert seqfile.header_types(spark, os.path.join(out, "d", "a.txt.seq")) == ("bigint", "string")
     header = open(os.path.join(out, "b b.txt.seq"), "rb").read(100)
+    assert seqfile.header_types(header) == ("bigint", "string")
     assert b"org.apache.hadoop.io.LongWritable" in header and b"org.apache.hadoop.io.Text" in header
     got = seqfile.read_pairs(spark, out).collect()
     assert sorted((r["file"].rsplit("/", 1)[1], r["key"], r["value"]) for r in got) == [
@@ -47,6 +47,24 @@ def test_sequence_files_keep_long_keys(spark, workdir):
     ]
 
 
+def test_sequence_files_of_different_types_are_read_together(spark, workdir):
+    parts = {
+        "a": spark.createDataFrame([(1, "x"), (2**40, "")], "key bigint, value string"),
+        "b": spark.createDataFrame([(-7, "line\nbreak")], "key int, value string"),
+        "c": spark.createDataFrame([(3, 2.5)], "key int, value double"),
+    }
+    for name, pairs in parts.items():
+        seqfile.write_pairs(spark, pairs, os.path.join(workdir, "seq", name))
+    assert seqfile.stored_types(spark, os.path.join(workdir, "seq")) == [("bigint", "string"), ("int", "double"), ("int", "string")]
+    got = seqfile.read_pairs(spark, os.path.join(workdir, "seq"))
+    assert dict(got.dtypes) == {"file": "string", "key": "bigint", "value": "string"}
+    found = sorted((r["file"].split("/")[-2], r["key"], r["value"]) for r in got.collect())
+    assert found == [("a", 1, "x"), ("a", 2**40, ""), ("b", -7, "line\nbreak"), ("c", 3, "2.5")]
+    open(os.path.join(workdir, "seq", "note.txt"), "w").write("no pairs here")
+    with pytest.raises(Exception, match="not a SequenceFile"):
+        seqfile.read_pairs(spark, os.path.join(workdir, "seq"))
+
+
 def test_indexed_table_positions_and_lookup(spark, workdir):
     rows = [(p, k, f"{p}:{k}") for p in ("b", "a", "é", "Z") for k in range(50)]
     df = spark.createDataFrame(rows, "path string, key bigint, value string")
