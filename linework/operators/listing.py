@@ -1,5 +1,5 @@
-"""Object-store listing summaries: selection, per-directory sizes and
-compaction candidates.
+"""Object-store listing summaries: selection, per-directory sizes,
+compaction candidates, folders to convert again and copy batches.
 
 A listing may show a path more than once; each path is taken once, from
 its latest ``modified_at`` and then largest ``size_bytes``.
@@ -7,9 +7,13 @@ its latest ``modified_at`` and then largest ``size_bytes``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linework.sources.seqfile import dense_numbers
+
 HIDDEN_PART = r"(^|/)[_.]"
 
 
@@ -79,3 +83,47 @@ def growth_by_day(listing: DataFrame) -> DataFrame:
     return files.groupBy(directory_of().alias("directory"), F.to_date("modified_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("size_bytes").alias("bytes")
     )
+
+
+def conversion_backlog(listing: DataFrame, source_area: str, converted_area: str) -> DataFrame:
+    """Folders of raw files that were never converted, or changed since.
+
+    ``/bucket/source_area/day`` is converted to ``/bucket/converted_area/day``.
+    A folder is due if its newest file is newer than the newest converted
+    one, or none is converted.  Both sides are met in one aggregation over
+    (bucket, day), without a join.
+    """
+    files = visible_files(latest_entries(listing.where(~F.col("is_dir"))))
+    place = rf"(?s)\A/([^/]+)/({re.escape(source_area)}|{re.escape(converted_area)})/([^/]+)/[^/]*\z"
+    bucket, area, day = (F.regexp_extract("path", place, i) for i in (1, 2, 3))
+    placed = files.where(F.col("path").rlike(place)).select(
+        bucket.alias("bucket"), day.alias("day"), (area == source_area).alias("raw"), "size_bytes", "modified_at"
+    )
+    raw = F.col("raw")
+    folders = placed.groupBy("bucket", "day").agg(
+        F.count_if(raw).alias("n_files"),
+        F.sum(F.when(raw, F.col("size_bytes"))).alias("total_bytes"),
+        F.max(F.when(raw, F.col("modified_at"))).alias("raw_modified"),
+        F.max(F.when(~raw, F.col("modified_at"))).alias("avro_modified"),
+    )
+    due = F.col("avro_modified").isNull() | (F.col("raw_modified") > F.col("avro_modified"))
+    directory = F.concat(F.lit("/"), "bucket", F.lit(f"/{source_area}/"), "day").alias("raw_directory")
+    return folders.where((F.col("n_files") > 0) & due).select(
+        directory, "n_files", "total_bytes", "raw_modified", "avro_modified"
+    )
+
+
+def copy_batches(listing: DataFrame, n_batches: int = 100) -> DataFrame:
+    """(path, size_bytes, batch): every object in one of ``n_batches`` equally heavy batches.
+
+    Objects are dealt out in turn from the largest to the smallest.  What
+    one batch gains over another in a turn, it can lose again in the next
+    only, so no two batches differ by more than the largest object, nor by
+    more than one object in number.  The order comes from a distributed
+    sort, so no task sees all objects.
+    """
+    if n_batches < 1:
+        raise ValueError("n_batches must be at least 1")
+    objects = latest_entries(listing.where(~F.col("is_dir"))).select("path", "size_bytes")
+    ranked = dense_numbers(objects.orderBy(F.desc("size_bytes"), "path"), "place")
+    return ranked.select("path", "size_bytes", F.pmod("place", F.lit(n_batches)).cast("int").alias("batch"))

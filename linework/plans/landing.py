@@ -1,14 +1,19 @@
-"""Quality checks on landed city files: late arrivals, repeated deliveries
-and country codes that only match when case is ignored."""
+"""Quality checks on landed city files: late arrivals and what they change,
+repeated deliveries and country codes that only match when case is ignored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linework.functions import field, parse_long
 from linework.operators import joins
+from linework.operators.records import landed_lines
 from linework.plans.cities import load_city_lines, load_country_lines
+from linework.plans.current import name_date
 from linework.plans.tables import table
+from linework.streaming.population import valid_cities
+from linework.streaming.rules import stream_fields
 
 NAME_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 
@@ -122,3 +127,58 @@ def country_code_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return matched.groupBy(F.col("code").alias("countryCode"), "n_lines", "population").agg(
         F.sort_array(F.collect_list("listed")).alias("listed_codes")
     )
+
+
+LATE_FILE_EFFECT_SQL = r"""
+WITH d AS (
+  SELECT *, TRY_CAST(nullif(regexp_extract(file, '(^|/)(\d{4}-\d{2}-\d{2})/[^/]*$', 2), '') AS DATE) AS name_date FROM city_lines
+), f AS (
+  SELECT file, name_date, min(landed_at) AS landed FROM d WHERE name_date IS NOT NULL GROUP BY ALL
+), l AS (
+  SELECT file, unnest(string_split(regexp_replace(line, '\r$', ''), chr(13))) AS line FROM d WHERE name_date IS NOT NULL
+), p AS (
+  SELECT file, string_split(regexp_replace(line, ',+$', ''), ',') AS c FROM l
+), v AS (
+  SELECT f.*, c[1] AS countryCode, sum(CAST(c[5] AS BIGINT)) AS people FROM p JOIN f USING (file)
+  WHERE len(c) >= 7 AND regexp_full_match(c[5], '[+-]?[0-9]+') AND TRY_CAST(c[5] AS BIGINT) IS NOT NULL
+  GROUP BY ALL
+), t AS (
+  SELECT a.file, a.countryCode,
+         (SELECT sum(b.people) FROM v b WHERE b.countryCode = a.countryCode AND (b.landed, b.file) <= (a.landed, a.file)) AS arrival,
+         (SELECT sum(b.people) FROM v b WHERE b.countryCode = a.countryCode
+            AND (b.name_date, b.landed, b.file) <= (a.name_date, a.landed, a.file)) AS dated
+  FROM v a WHERE EXISTS (SELECT 1 FROM f WHERE f.name_date > a.name_date AND f.landed < a.landed)
+)
+SELECT file, countryCode, CAST(arrival AS BIGINT) AS arrival_total, CAST(dated AS BIGINT) AS dated_total,
+       CAST(arrival - dated AS BIGINT) AS difference
+FROM t
+"""
+
+
+def late_file_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each late file's running totals are from totals in name-date order.
+
+    A file is late if one named after a later date landed before it.  Per
+    late file and country code: the total over all files up to it in order
+    of arrival, the same in order of their name dates, and the difference.
+    Lines are summed per file and code first, so the running sums see one
+    row for each.  A result beyond 64 bits is an error.
+    """
+    lines = table(spark, folder, "city_lines").withColumn("name_date", name_date("file")).where("name_date IS NOT NULL")
+    files = lines.groupBy("file", "name_date").agg(F.min("landed_at").alias("landed")).checkpoint(eager=True)
+    first = files.groupBy("name_date").agg(F.min("landed").alias("_first"))
+    later = Window.orderBy(F.col("name_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = joins.checked_broadcast(first.select("name_date", F.min("_first").over(later).alias("_bound")))
+    files = files.join(bounds, "name_date").withColumn("late", F.coalesce(F.col("_bound") < F.col("landed"), F.lit(False)))
+
+    valid = valid_cities(landed_lines(lines.select("file", "line")), "line", keep=("file",))
+    people = parse_long(field(stream_fields(F.col("city")), 4)).cast("decimal(20,0)")  # sums of these can't wrap
+    sums = valid.groupBy("file", "countryCode").agg(F.sum(people).alias("people")).join(files, "file")
+
+    def up_to_here(*order: str):
+        window = Window.partitionBy("countryCode").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(F.col("people").cast("decimal(28,0)")).over(window)
+
+    totals = sums.withColumns({"arrival": up_to_here("landed", "file"), "dated": up_to_here("name_date", "landed", "file")})
+    result = {"arrival_total": F.col("arrival"), "dated_total": F.col("dated"), "difference": F.col("arrival") - F.col("dated")}
+    return totals.where("late").select("file", "countryCode", *[c.cast("bigint").alias(n) for n, c in result.items()])

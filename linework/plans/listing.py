@@ -66,3 +66,33 @@ FROM e WHERE NOT is_dir GROUP BY 1, 2
 def directory_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Files and bytes per directory and day of modification, to plan compaction ahead of growth."""
     return listing.growth_by_day(load_object_listing(spark, folder))
+
+
+AVRO_CONVERSION_BACKLOG_SQL = r"""
+WITH f AS (
+  SELECT path, max(modified_at) AS modified_at, arg_max(size_bytes, struct_pack(m := modified_at, s := size_bytes)) AS size_bytes
+  FROM object_listing WHERE NOT is_dir AND NOT regexp_matches(path, '(^|/)[_.]') GROUP BY path
+), raw AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS dir, count(*) AS n_files, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+         max(modified_at) AS raw_modified
+  FROM f WHERE regexp_full_match(path, '/[^/]+/warehouse/raw/cities/[^/]+/[^/]*') GROUP BY 1
+), avro AS (
+  SELECT regexp_replace(regexp_extract(path, '^(.*)/[^/]*$', 1), '^(/[^/]+/warehouse)/avro/', '\1/raw/') AS dir,
+         max(modified_at) AS avro_modified
+  FROM f WHERE regexp_full_match(path, '/[^/]+/warehouse/avro/cities/[^/]+/[^/]*') GROUP BY 1
+)
+SELECT dir AS raw_directory, n_files, total_bytes, raw_modified, avro_modified
+FROM raw LEFT JOIN avro USING (dir) WHERE avro_modified IS NULL OR raw_modified > avro_modified
+"""
+
+
+def avro_conversion_backlog(
+    spark: SparkSession, folder: str, source_area: str = "warehouse/raw/cities", converted_area: str = "warehouse/avro/cities"
+) -> DataFrame:
+    """City folders that a scheduled conversion to Avro has to do, or to do again."""
+    return listing.conversion_backlog(load_object_listing(spark, folder), source_area, converted_area)
+
+
+def storage_copy_plan(spark: SparkSession, folder: str, n_batches: int = 100) -> DataFrame:
+    """Every stored object in one of equally heavy batches, to move a store in parallel."""
+    return listing.copy_batches(load_object_listing(spark, folder), n_batches)

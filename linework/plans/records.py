@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linework import functions as fn
 from linework.functions import upper
-from linework.operators import aggregates, joins, layout, nearest, records, udfs
+from linework.operators import aggregates, joins, layout, nearest, records, tiles, udfs
 from linework.operators.policy import keep_where
 from linework.plans.cities import CITY_COLUMNS_SQL, load_city_lines, load_country_lines
 from linework.plans.tables import report, table
@@ -352,3 +352,28 @@ def nearest_large_city(spark: SparkSession, folder: str, min_population: int = 1
     large = cities.where(F.col("population") >= min_population)
     names = {"countryCode": "large_country", "cityName": "large_city"}
     return nearest.with_nearest(cities.drop("population"), large, names)
+
+
+CITY_MAP_TILES_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM city_records
+  WHERE latitude::DOUBLE BETWEEN -85.0511 AND 85.0511 AND longitude BETWEEN -180 AND 180
+    AND NOT isnan(latitude) AND NOT isnan(longitude)
+), t AS (
+  SELECT zoom::INTEGER AS zoom, r.*,
+         TRY_CAST(floor(pow(2, zoom) * ((CASE WHEN longitude = 180 THEN -180 ELSE longitude END)::DOUBLE + 180) / 360) AS INTEGER) AS x,
+         TRY_CAST(floor(pow(2, zoom) * (1 - asinh(tan(radians(latitude::DOUBLE))) / pi()) / 2) AS INTEGER) AS y
+  FROM r, range(13) z(zoom)
+), o AS (
+  SELECT *, row_number() OVER (PARTITION BY zoom, x, y ORDER BY population DESC NULLS LAST, countryCode, cityName) AS place,
+         count(*) OVER (PARTITION BY zoom, x, y) AS n_cities,
+         CAST(sum(population) OVER (PARTITION BY zoom, x, y) AS BIGINT) AS total
+  FROM t
+)
+SELECT zoom, x, y, n_cities, total AS population, countryCode AS label_country, cityName AS label_city FROM o WHERE place = 1
+"""
+
+
+def city_map_tiles(spark: SparkSession, folder: str, max_zoom: int = 12) -> DataFrame:
+    """Cities per map tile at every zoom level, each tile named after its largest city."""
+    return tiles.map_tiles(load_city_records(spark, folder), max_zoom)

@@ -182,7 +182,7 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def dense_numbers(df: DataFrame, out: str) -> DataFrame:
-    """``df`` with ``out`` = 0, 1, 2, ... (INT), computed without a single-task sort.
+    """``df`` with ``out`` = 0, 1, 2, ... (BIGINT) in its order, computed without a single-task sort.
 
     Row ids are pinned by a checkpoint; the rows per partition (one small
     row per partition) are prefix-summed and each row's index within its
@@ -196,7 +196,7 @@ def dense_numbers(df: DataFrame, out: str) -> DataFrame:
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
     numbered = parts.join(checked_broadcast(bases), "_part")
-    return numbered.withColumn(out, (F.col("_base") + F.col("_idx")).cast("int")).drop(
+    return numbered.withColumn(out, F.col("_base") + F.col("_idx")).drop(
         "_rid", "_part", "_idx", "_base"
     ).checkpoint(eager=True)
 

@@ -62,6 +62,9 @@ JOBS = [
     (texts.chained_transforms, texts.CHAINED_TRANSFORMS_SQL),
     (records.nearest_large_city, records.NEAREST_LARGE_CITY_SQL),
     (texts.word_file_index, texts.WORD_FILE_INDEX_SQL),
+    (records.city_map_tiles, records.CITY_MAP_TILES_SQL),
+    (listing.avro_conversion_backlog, listing.AVRO_CONVERSION_BACKLOG_SQL),
+    (landing.late_file_effect, landing.LATE_FILE_EFFECT_SQL),
     (landing.late_landing_files, landing.LATE_LANDING_FILES_SQL),
     (landing.city_line_copies, landing.CITY_LINE_COPIES_SQL),
     (landing.country_code_case_conflicts, landing.COUNTRY_CODE_CASE_CONFLICTS_SQL),
@@ -153,3 +156,39 @@ def test_late_files_on_built_rows(spark, tmp_path):
     assert [(r["file"], r["n_rows"], r["n_lines"], r["n_copies"]) for r in copies] == [
         ("landing/cities/2026-03-01/c.csv", 2, 1, 1)
     ]
+
+
+def test_copy_batches_are_equally_heavy(spark, tables):
+    folder, con = tables
+    files = con.sql("SELECT path, arg_max(size_bytes, (modified_at, size_bytes)) FROM object_listing WHERE NOT is_dir GROUP BY 1").fetchall()
+    for n in (1, 7, 100, len(files) + 5):
+        rows = listing.storage_copy_plan(spark, folder, n).collect()
+        assert sorted((r["path"], r["size_bytes"]) for r in rows) == sorted(files)
+        counts, sizes = [0] * n, [0] * n
+        for r in rows:
+            counts[r["batch"]] += 1
+            sizes[r["batch"]] += r["size_bytes"]
+        assert max(counts) - min(counts) <= 1
+        assert max(sizes) - min(sizes) <= max(size for _, size in files)
+
+
+def test_a_late_file_changes_totals_until_its_date_is_reached(spark, tmp_path):
+    import datetime as dt
+
+    rows = [
+        ("c/2026-03-01/a.csv", "aa,x,X,1,5,1,1", 1),
+        ("c/2026-03-03/b.csv", "aa,x,X,1,10,1,1\rbb,y,Y,1,2,1,1\r", 3),
+        ("c/2026-03-02/late.csv", "aa,x,X,1,100,1,1", 4),
+        ("c/2026-03-02/late.csv", "aa,x,X,1,100,1,1", 4),
+        ("c/2026-02-30/no-date.csv", "aa,x,X,1,1000,1,1", 2),
+    ]
+    rows = [(file, i, line, dt.datetime(2026, 3, day)) for i, (file, line, day) in enumerate(rows)]
+    folder = str(tmp_path)
+    schema = "file string, seq bigint, line string, landed_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/city_lines.parquet")
+    got = [tuple(r) for r in landing.late_file_effect(spark, folder).collect()]
+    assert got == [("c/2026-03-02/late.csv", "aa", 215, 205, 10)]
+    huge = [(f"c/2026-03-0{d}/{d}.csv", d, f"aa,x,X,1,{1 << 62},1,1", dt.datetime(2026, 3, 10 - d)) for d in (1, 2, 3)]
+    spark.createDataFrame(huge, schema).write.mode("overwrite").parquet(f"{folder}/city_lines.parquet")
+    with pytest.raises(Exception, match="(?i)overflow|out of range|CAST"):
+        landing.late_file_effect(spark, folder).collect()

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from linework.streaming import population as P
+from linework.streaming import upsert
 from tests.conftest import write_bytes
 
 WAVE_1 = b"aa,one,One,01,100,1.5,2.5\naa,two,Two,A2,250,-1.5,3.0\nzz,bad,Bad,1,1.5,1,1\n"
@@ -109,3 +110,28 @@ def test_totals_beyond_64_bits_are_an_error():
     assert totals == {"aa": 3 << 62, "bb": -5 - (1 << 62)}
     with pytest.raises(OverflowError):
         P._in_range(3 << 62, "aa")
+
+
+def test_each_micro_batch_is_merged_once(spark, workdir):
+    watch, root, ckpt = f"{workdir}/landing", f"{workdir}/table", f"{workdir}/ckpt"
+    assert upsert.read_table(spark, root) is None
+
+    def run():
+        stream = P.population_changes(P.valid_cities(P.landed_text(spark, watch, max_files_per_trigger=1)))
+        upsert.start_upsert(stream, root, ckpt, "countryCode", n_parts=3, state_partitions=2).awaitTermination()
+        return sorted((r["countryCode"], r["population"]) for r in upsert.read_table(spark, root).collect())
+
+    for i, data in enumerate((WAVE_1, b"bb,b,B,1,9,1,1\n", b"bb,b,B,1,1,1,1\n")):
+        write_bytes(f"{watch}/cities-{i}.csv", data)
+        os.utime(f"{watch}/cities-{i}.csv", (1_000_000_000 + i,) * 2)
+    assert run() == [("aa", 350), ("bb", 10)]
+    assert len([f for f in os.listdir(f"{root}/commits") if f.endswith(".json")]) == 3  # one for each file
+    # Without Spark's own note that it ended, the last micro-batch runs again.
+    last = max((f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    before = sorted(os.listdir(f"{root}/commits"))
+    assert run() == [("aa", 350), ("bb", 10)]
+    assert sorted(os.listdir(f"{root}/commits")) == before
+    write_bytes(f"{watch}/cities-9.csv", WAVE_2)
+    assert run() == [("", 5), ("aa", 351), ("bb", 10)]
