@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -46,6 +47,19 @@ def test_archive_conditions_are_checked_on_headers(spark, workdir):
     assert dict(heads.collect()) == {"urn:a:1": 3, "urn:a:2": 3, "urn:a:3": 0}
 
 
+def test_scan_memory_does_not_grow_with_the_queries():
+    random = np.random.default_rng(4)
+    queries, candidates = (ann._unit(random.standard_normal((n, 64))) for n in (3000, 2100))
+    tracemalloc.start()
+    found = [np.stack(pair) for pair in ann.scan(queries, candidates, 1)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    best = np.argmax(queries @ candidates.T, axis=1)
+    held = set(map(tuple, np.concatenate(found, axis=1).T.tolist()))
+    assert np.mean([(i, b) in held for i, b in enumerate(best.tolist())]) > 0.97
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((900, 20)).astype(np.float32)
