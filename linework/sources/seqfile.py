@@ -10,12 +10,17 @@ PySpark itself uses for Hadoop formats, through the classic (non
 Connect) session.
 
 ``write_per_file`` writes one SequenceFile per value of a grouping
-column (for example one per source text file), in a single job.
+column (for example one per source text file), in a single job.  Hadoop's
+output format writes one file per task, so there tasks encode the pairs
+themselves.
 """
 
 from __future__ import annotations
 
+import struct
+import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from linework.operators.joins import checked_broadcast
-from linework.session import arrow_location, hadoop_fs
+from linework.session import arrow_location, hadoop_fs, path_exists
 
 _WRITABLES = {
     "bigint": "org.apache.hadoop.io.LongWritable",
@@ -201,61 +206,81 @@ def dense_numbers(df: DataFrame, out: str) -> DataFrame:
     ).checkpoint(eager=True)
 
 
-def _slots(spark: SparkSession, n: int) -> DataFrame:
-    """For each partition p < n, a long whose hash sends it to partition p."""
-    cand = spark.range(0, max(n, 1) * 64).select(
-        F.col("id").alias("slot"), F.pmod(F.hash("id"), F.lit(n)).alias("_p")
-    )
-    return cand.groupBy("_p").agg(F.min("slot").alias("slot"))
+def _vint(n: int) -> bytes:
+    """A length as Hadoop writes it: one byte up to 127, else the number of bytes and then these."""
+    if n <= 127:
+        return bytes([n])
+    size = (n.bit_length() + 7) // 8
+    return bytes([256 - 112 - size]) + n.to_bytes(size, "big")
 
 
-def write_per_file(
-    spark: SparkSession, df: DataFrame, out: str, group: str = "path", key: str = "key", value: str = "value",
-    suffix: str = ".seq",
-) -> DataFrame:
-    """Write one SequenceFile per ``group`` value, at ``out`` + group + ``suffix``.
+def _text(value: str) -> bytes:
+    data = value.encode("utf-8")
+    return _vint(len(data)) + data
 
-    Groups get dense numbers, and each number a hash slot that sends its
-    rows to exactly one partition of one shuffle, so one task writes each
-    file.  Tasks then move the files to their names.  Returns the (group,
-    file number) table.
-    """
-    df = df.persist()
-    numbered = dense_numbers(df.select(group).distinct(), "_g")
-    n = numbered.count()
-    slots = _slots(spark, n)
-    placed = numbered.join(slots, numbered["_g"] == slots["_p"]).select(group, "_g", "slot")
-    laid = (
-        df.join(checked_broadcast(placed), group)
-        .repartition(n, "slot")
-        .sortWithinPartitions(key)
-    )
-    write_pairs(spark, laid, f"{out}/_parts", key, value)
-    df.unpersist()
-    uri, base = arrow_location(spark, out)
-    moves = numbered.select(
-        F.concat(F.lit(f"{base}/_parts/"), F.format_string("part-r-%05d", "_g")).alias("source"),
-        F.concat(F.lit(base), group, F.lit(suffix)).alias("target"),
-    )
-    tasks = min(max(n, 1), spark.sparkContext.defaultParallelism * 4)
-    moves.repartition(tasks).mapInArrow(_move_files(uri), "moved bigint").agg(F.sum("moved")).collect()
-    return numbered
+
+_ENCODERS = {
+    "bigint": partial(struct.pack, ">q"),
+    "int": partial(struct.pack, ">i"),
+    "double": partial(struct.pack, ">d"),
+    "boolean": partial(struct.pack, ">?"),
+    "string": _text,
+}
+_SYNC_BYTES = 100 * 1024  # a reader that starts inside a file looks for the next mark
 
 
-def _move_files(uri: str):
-    """A task function moving each ``source`` to its ``target``; doing it again changes nothing."""
+def _write_files(uri: str, base: str, kinds: tuple[str, str], suffix: str):
+    """A task function writing a file for each group; a group's pairs follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.fs as pafs
 
         fs, _ = pafs.FileSystem.from_uri(uri)
+        encode_key, encode_value = (_ENCODERS[k] for k in kinds)
+        group, out, target, hidden, files = None, None, "", "", 0
+
+        def close() -> None:
+            # Files get their names once complete, so an attempt that fails leaves none behind.
+            if out is not None:
+                out.close()
+                fs.move(hidden, target)
+
         for batch in batches:
-            for source, target in zip(*(c.to_pylist() for c in batch.columns)):
-                if fs.get_file_info(source).type == pafs.FileType.File:
-                    fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    fs.move(source, target)
-                elif fs.get_file_info(target).type != pafs.FileType.File:  # else an earlier attempt moved it
-                    raise FileNotFoundError(source)
-            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], names=["moved"])
+            for name, key, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if name != group:
+                    close()
+                    group, target, files = name, base + name + suffix, files + 1
+                    folder, last = target.rsplit("/", 1)
+                    hidden = f"{folder}/.{last}.{uuid.uuid4().hex}"
+                    fs.create_dir(folder, recursive=True)
+                    out, mark = fs.open_output_stream(hidden, buffer_size=1 << 16), uuid.uuid4().bytes
+                    # Version 6, the two classes, no compression and no metadata.
+                    unsynced = out.write(b"SEQ\x06" + b"".join(_text(_WRITABLES[k]) for k in kinds) + bytes(6) + mark)
+                if unsynced >= _SYNC_BYTES:
+                    out.write(b"\xff\xff\xff\xff" + mark)
+                    unsynced = 0
+                k, v = encode_key(key), encode_value(value)
+                unsynced += out.write(struct.pack(">ii", len(k) + len(v), len(k)) + k + v)
+        close()
+        yield pa.RecordBatch.from_arrays([pa.array([files], pa.int64())], names=["files"])
 
     return run
+
+
+def write_per_file(
+    spark: SparkSession, df: DataFrame, out: str, group: str = "path", key: str = "key", value: str = "value",
+    suffix: str = ".seq",
+) -> int:
+    """Write one SequenceFile per ``group`` value, at ``out`` + group + ``suffix``, and return their number.
+
+    ``out`` must not exist.  One shuffle brings each group's pairs
+    together, in key order.  A task writes many files one after the other,
+    because a task for each would take longer to start than to write.
+    """
+    if path_exists(spark, out):
+        raise FileExistsError(out)
+    pairs = df.where(F.col(group).isNotNull()).select(group, key, value)
+    kinds = tuple(pairs.schema[c].dataType.simpleString() for c in (key, value))
+    laid = pairs.repartition(group).sortWithinPartitions(group, key)
+    written = laid.mapInArrow(_write_files(*arrow_location(spark, out), kinds, suffix), "files bigint")
+    return written.agg(F.sum("files")).first()[0] or 0

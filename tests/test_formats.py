@@ -47,6 +47,21 @@ def test_sequence_files_keep_long_keys(spark, workdir):
     ]
 
 
+def test_many_small_sequence_files_take_few_tasks(spark, workdir):
+    # Lengths around those at which Hadoop writes them with another number of bytes, and a file of several marks.
+    values = ["x" * n for n in (0, 127, 128, 255, 256, 65_535, 65_536)] + ["é" * 3000] * 60
+    rows = [(f"/d{i % 7}/{i}", i, "v") for i in range(300)] + [("/long", i, v) for i, v in enumerate(values)]
+    pairs = spark.createDataFrame(rows, "path string, key bigint, value string")
+    out = os.path.join(workdir, "seq")
+    assert seqfile.write_per_file(spark, pairs.repartition(5), out) == 301
+    got = seqfile.read_pairs(spark, out)
+    assert sorted((r["file"].split("/seq", 1)[1], r["key"], r["value"]) for r in got.collect()) == sorted(
+        (path + ".seq", key, value) for path, key, value in rows
+    )
+    with pytest.raises(FileExistsError):
+        seqfile.write_per_file(spark, pairs, out)
+
+
 def test_sequence_files_of_different_types_are_read_together(spark, workdir):
     parts = {
         "a": spark.createDataFrame([(1, "x"), (2**40, "")], "key bigint, value string"),
