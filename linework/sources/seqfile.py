@@ -89,6 +89,7 @@ def write_pairs(
     )
 
 
+TASK_BYTES = 64 << 20  # what one task reads
 _LONGEST_HEADER = 512  # more than the magic bytes and two class names take
 
 
@@ -172,6 +173,10 @@ def read_pairs(spark: SparkSession, path: str, with_file: bool = True) -> DataFr
         cls(_WRITABLES[vt]),
         conf,
     )
+    # Each file is a split of its own; small ones are read many to a task.
+    fs, jpath = hadoop_fs(spark, path)
+    tasks = max(4 * sc.defaultParallelism, fs.getContentSummary(jpath).getLength() // TASK_BYTES)
+    raw = raw.coalesce(min(tasks, max(1, raw.getNumPartitions())))
     ser_conf = sc._jsc.broadcast(jvm.org.apache.spark.util.SerializableConfiguration(sc._jsc.hadoopConfiguration()))
     to_java = jvm.org.apache.spark.api.python.WritableToJavaConverter(ser_conf)
     javas = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(raw.rdd(), to_java, to_java)

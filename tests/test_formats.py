@@ -55,6 +55,7 @@ def test_many_small_sequence_files_take_few_tasks(spark, workdir):
     out = os.path.join(workdir, "seq")
     assert seqfile.write_per_file(spark, pairs.repartition(5), out) == 301
     got = seqfile.read_pairs(spark, out)
+    assert got.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
     assert sorted((r["file"].split("/seq", 1)[1], r["key"], r["value"]) for r in got.collect()) == sorted(
         (path + ".seq", key, value) for path, key, value in rows
     )
