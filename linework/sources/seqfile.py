@@ -165,6 +165,7 @@ def read_pairs(spark: SparkSession, path: str, with_file: bool = True) -> DataFr
     kt, vt = ("string", "string") if mixed else types[0]
     conf = jvm.org.apache.hadoop.conf.Configuration(sc._jsc.hadoopConfiguration())
     conf.set("mapreduce.input.fileinputformat.input.dir.recursive", "true")
+    conf.set("mapreduce.input.fileinputformat.list-status.num-threads", "16")
     cls = jvm.java.lang.Class.forName
     raw = sc._jsc.newAPIHadoopFile(
         path,
