@@ -88,6 +88,20 @@ def test_near_duplicates_in_one_large_group_of_similar_texts(spark):
     assert sum(got[i + 400] == i for i in range(400)) >= 0.98 * 400
 
 
+@pytest.mark.parametrize("room", [near_dedup.ROOM, 50_000])
+def test_near_duplicates_that_meet_in_one_crowded_band_only(spark, monkeypatch, room):
+    # All texts share over half of their words, so every bucket is crowded; with a small room it is dealt over several.
+    monkeypatch.setattr(near_dedup, "ROOM", room)
+    rng = random.Random(11)
+    shared = words(rng, 200)
+    base = [f"{words(rng, 60)} {shared}" for _ in range(300)]
+    table = docs(spark, [*base, *[f"{t} {words(rng, 50)}" for t in base]])
+    keys = {r["id"]: set(r["bands"]) for r in near_dedup.signatures(table, bands=6, rows=4).collect()}
+    got = {r["id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(table, bands=6, rows=4).collect()}
+    assert got == {i: i - 300 if i >= 300 and keys[i] & keys[i - 300] else i for i in range(600)}
+    assert sum(len(keys[i] & keys[i + 300]) == 1 for i in range(300)) > 3
+
+
 def test_repeated_passages_match_brute_force(spark, texts):
     got = {r["doc_id"]: r for r in repeats.remove_repeats(docs(spark, texts)).collect()}
     seen: dict[bytes, int] = {}
