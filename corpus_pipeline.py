@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm import jobs, line_dedup, mixing, near_dedup, packing, quality_crf
-from linework.session import new_run_dir
+from linework.session import new_run_dir, small_batches
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose lines are mostly good."""
+    small_batches(spark)
     score = quality_crf.quality_score(jobs.quality_model(spark, folder))
     return docs.where(score >= quality_crf.MIN_SCORE)
 

@@ -9,10 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linework.llm import exact_dedup, jobs, line_dedup, mixing, near_dedup, packing, quality_crf, repeats, suffixes, tokens
+from linework.session import BATCH_BYTES
 
 DOCS = "doc_id bigint, text string, source string, n bigint, best string, c string"
 
@@ -102,6 +104,21 @@ def test_near_duplicates_that_meet_in_one_crowded_band_only(spark, monkeypatch,
     assert sum(len(keys[i] & keys[i + 300]) == 1 for i in range(300)) > 3
 
 
+def test_texts_of_one_id_join_their_classes(spark):
+    rng = random.Random(12)
+    a, b = words(rng, 40), words(rng, 40)
+    table = spark.createDataFrame([(0, a), (1, b), (2, a), (2, b), (3, words(rng, 40))], "doc_id bigint, text string")
+    got = {r["id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(table).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 3}
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    near_dedup.near_duplicate_classes(docs(spark, ["a b"]))
+    table = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = table.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n bigint")
+    assert max(r["n"] for r in sizes.collect()) < 2 * BATCH_BYTES
+
+
 def test_repeated_passages_match_brute_force(spark, texts):
     got = {r["doc_id"]: r for r in repeats.remove_repeats(docs(spark, texts)).collect()}
     seen: dict[bytes, int] = {}
