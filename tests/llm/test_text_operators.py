@@ -119,6 +119,26 @@ def test_long_texts_reach_python_a_few_at_a_time(spark):
     assert max(r["n"] for r in sizes.collect()) < 2 * BATCH_BYTES
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    rng = random.Random(13)
+    a, b = words(rng, 40), words(rng, 40)
+    table = spark.createDataFrame([(1, a), (2, b), (2, f"{b} {a}"), (None, a)], "doc_id bigint, text string")
+    got = sorted((r["n_bytes"], r["n_removed"]) for r in repeats.remove_repeats(table).collect())
+    assert got == sorted([(len(a), 0), (len(b), 0), (len(a) + len(b) + 1, len(a)), (len(a), 0)])
+
+
+def test_repeated_passages_shuffle_texts_once(spark, texts):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        found = repeats.remove_repeats(docs(spark, texts))
+        found.collect()
+    finally:
+        spark.conf.set(key, usual)
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_passages_match_brute_force(spark, texts):
     got = {r["doc_id"]: r for r in repeats.remove_repeats(docs(spark, texts)).collect()}
     seen: dict[bytes, int] = {}
