Read many small text files in one task (sequence_file_to_text)

Symptom: With thousands of small files, nearly all of the time went into starting tasks; each read about four files.
Evidence: Over 4,000 files, both passes over the text and the pass over the SequenceFile headers took 863 tasks each. The whole query took 3,951 CPU seconds per GB and shuffled 45 MB.
Fix: Reading positioned lines and SequenceFile headers counts 128 KB for opening a file instead of Spark's 4 MB, so a task takes many small files. The largest task size is still the session's, and a lower cost set by the caller stays.
Effect: at 1 GB of input CPU 979 -> 802 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 7 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5183 -> 3473 s, shuffle 2.70 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 13.87 -> 13.87 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 1 GB of input CPU 929 -> 767 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -36,6 +36,9 @@ from pyspark.sql import functions as F
 from linework.operators.joins import checked_broadcast
 from linework.session import hadoop_fs
 
+# Opening a file takes about as long as reading this many bytes.
+FILE_OPEN_COST = 128 << 10
+
 
 def qualified_root(spark: SparkSession, root: str) -> str:
     """The fully qualified, decoded URI of ``root`` without a trailing slash."""
@@ -74,10 +77,9 @@ def file_selection(path_regex: str | None = None, min_size: int | None = None, r
 @contextlib.contextmanager
 def split_size(spark: SparkSession, max_bytes: int | None, open_cost: int | None = None):
     """Pack files into read tasks of at most ``max_bytes`` for the enclosed actions."""
-    if max_bytes is None:
-        yield
-        return
-    keys = {"spark.sql.files.maxPartitionBytes": str(max_bytes)}
+    keys = {}
+    if max_bytes is not None:
+        keys["spark.sql.files.maxPartitionBytes"] = str(max_bytes)
     if open_cost is not None:
         # A zero open cost lets Spark compute a zero split size on tiny inputs.
         keys["spark.sql.files.openCostInBytes"] = str(max(1, open_cost))
@@ -94,6 +96,16 @@ def split_size(spark: SparkSession, max_bytes: int | None, open_cost: int | None
                 spark.conf.set(k, v)
 
 
+def small_files_together(spark: SparkSession):
+    """Let the enclosed actions read many small files in one task.
+
+    Spark counts 4 MB for opening a file, which fills a task with a few
+    files however small they are.  A lower cost set by the caller stays.
+    """
+    usual = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    return split_size(spark, None, min(usual, FILE_OPEN_COST))
+
+
 def _reader(spark: SparkSession, root: str, line_sep: str | None):
     r = spark.read.option("recursiveFileLookup", "true")
     if line_sep is not None:
@@ -224,13 +236,14 @@ def read_positioned_lines(
     df = _reader(spark, root, "\n")
     if cond is not None:
         df = df.where(cond)
-    scan = _planned_once(
-        df.select(
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("value"),
+    with small_files_together(spark):
+        scan = _planned_once(
+            df.select(
+                F.col("_metadata.file_path").alias("_uri"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.col("value"),
+            )
         )
-    )
     body = F.regexp_replace("value", "\r\\z", "")
     per_split = scan.groupBy("_uri", "_block").agg(
         F.sum(F.octet_length("value") + 1).alias("_bytes"),

@@ -29,6 +29,7 @@ from pyspark.sql import Window
 
 from linework.operators.joins import checked_broadcast
 from linework.session import arrow_location, hadoop_fs, path_exists
+from linework.sources.lines import small_files_together
 
 _WRITABLES = {
     "bigint": "org.apache.hadoop.io.LongWritable",
@@ -137,7 +138,8 @@ def stored_types(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     fs, jpath = hadoop_fs(spark, path)
     root = fs.makeQualified(jpath).toString()
     types = files.mapInArrow(_read_headers(*arrow_location(spark, path), len(root)), "key string, value string")
-    return sorted(tuple(r) for r in types.distinct().collect())
+    with small_files_together(spark):
+        return sorted(tuple(r) for r in types.distinct().collect())
 
 
 def _common_type(types: set[str]) -> str:

@@ -50,6 +50,20 @@ def test_offsets_exact_for_any_split(spark, tree):
         assert sorted(got) == sorted(expected), split
 
 
+def test_many_small_files_take_few_tasks(spark, workdir):
+    for i in range(64):
+        write_bytes(f"{workdir}/{i}.txt", b"" if i == 7 else b"a\n\nb")
+    usual = spark.conf.get("spark.sql.files.openCostInBytes")
+    with lines.split_size(spark, 8 << 20):
+        got = lines.read_positioned_lines(spark, workdir)
+    assert got.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    expected = [(f"/{i}.txt", *r) for i in range(64) if i != 7 for r in ((0, 0, "a"), (2, 1, ""), (3, 2, "b"))]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == usual
+    with lines.split_size(spark, None, 1), lines.small_files_together(spark):
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "1"  # the caller's own cost
+
+
 def test_first_fixture_offsets(spark, tree):
     with lines.split_size(spark, 5, 0):
         got = lines.read_positioned_lines(spark, tree, path_regex=r"/a\.txt").orderBy("offset").collect()
