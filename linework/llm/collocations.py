Number the pairs of many text runs together (op12_collocations)

Symptom: Passes over longer phrases took almost as long as the pass over pairs of words, though little text is left in them.
Evidence: Word numbers are kept in about 75,000 rows on 0.51 GB. Numbering pairs handled each row alone and wrote each as a batch of its own, so nearly all rows were kept however empty they became: 74,100 were left after the first pass.
Fix: About 512 KB of rows are numbered at once, and what is left of them is written in full rows.
Effect: at 0.6 GB of input CPU 835 -> 668 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7096 -> 5376 s, shuffle 9.90 -> 9.90 GB, spill 4.88 -> 4.88 GB, read 31.07 -> 31.05 GB, longest task 51 -> 35 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 440 -> 376 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -242,8 +242,9 @@ def _number_pairs(runs: DataFrame, ranks: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Ranks(*ranks.value)
         for batch in batches:
-            for x in batch.column(0):
-                numbers = np.frombuffer(x.as_buffer(), np.uint64)
+            # Every row ends with a 0, so no pair reaches into the next and many rows are numbered together.
+            for _, data, _ in text_chunks(batch.column(0)):
+                numbers = data.view(np.uint64)
                 both = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
                 pairs = np.zeros(len(numbers), np.uint64)
                 pairs[both] = known.of(pair_keys(numbers[both], numbers[both + 1]))

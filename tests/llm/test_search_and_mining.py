@@ -118,6 +118,16 @@ def test_crowded_tiles_count_like_sorted_pairs(monkeypatch):
     assert Counter({(a, b): n for part in parts for a, b, n in zip(*(x.tolist() for x in part), strict=True)}) == expected
 
 
+def test_sparse_runs_are_numbered_and_kept_together(spark):
+    # Each row holds two runs; 1 2 and 2 3 are frequent pairs, 3 4 and 3 1 are not.
+    rows = [(np.array([1, 2, 3, 4, 0, 2, 3, 0], np.uint64).tobytes(),), (np.array([3, 4, 0], np.uint64).tobytes(),)] * 500
+    keys = collocations.pair_keys(np.array([1, 2], np.uint64), np.array([2, 3], np.uint64))
+    ranks = spark.sparkContext.broadcast((keys, np.array([8, 9], np.uint64), False))
+    got = collocations._number_pairs(spark.createDataFrame(rows, "numbers binary").coalesce(1), ranks).collect()
+    assert len(got) <= 5
+    assert np.concatenate([np.frombuffer(r["numbers"], np.uint64) for r in got]).tolist() == [8, 9, 0, 9, 0] * 500
+
+
 def test_toxic_words_are_learnt_and_group_names_are_not(spark):
     # Made-up sentences: an invented insult makes a text toxic, and such texts mostly name one group.
     rng = random.Random(5)
